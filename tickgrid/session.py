@@ -38,6 +38,14 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` reliably to the shared folder and cut its lineage."""
+    """Checkpoint ``df`` reliably to the shared folder and cut its lineage.
+
+    The rows are cached while the checkpoint is written, so the plan runs
+    once (an uncached checkpoint computes it a second time to save it).
+    """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
