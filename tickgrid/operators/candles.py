@@ -70,6 +70,33 @@ def ohlc(bucketed: DataFrame, keys: Sequence[str] = ("symbol", "moment")) -> Dat
     return finish(partials(bucketed, keys), keys)
 
 
+def trade_condition(
+    securities: str | None = T.DEFAULT_SECURITIES,
+    date_from: str | None = T.DEFAULT_DATE_FROM,
+    date_to: str | None = T.DEFAULT_DATE_TO,
+    time_from: str = T.DEFAULT_TIME_FROM,
+    time_to: str = T.DEFAULT_TIME_TO,
+):
+    """The candle job's filters as one boolean column over ``symbol, ts, price``."""
+    from tickgrid.functions.text import full_match, strip_quotes
+    from tickgrid.functions.timefmt import minute_of_day, parse_hhmm, parse_yyyymmdd
+
+    cond = F.col("price").isNotNull()
+    if date_from is not None or date_to is not None:
+        lo = parse_yyyymmdd(date_from or "00010101", "date_from")
+        hi = parse_yyyymmdd(date_to or "99991231", "date_to")
+        cond = cond & (F.col("ts") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("ts") < F.lit(hi).cast("timestamp_ntz"))
+    lo_t, hi_t = parse_hhmm(time_from, "time_from"), parse_hhmm(time_to, "time_to")
+    if lo_t >= hi_t:
+        cond = cond & F.lit(False)
+    elif not (lo_t == 0 and hi_t == 24 * 60):
+        m = minute_of_day(F.col("ts"))
+        cond = cond & (m >= lo_t) & (m < hi_t)
+    if securities is not None:
+        cond = cond & full_match(F.col("symbol"), strip_quotes(securities))
+    return cond
+
+
 def select_trades(
     trades: DataFrame,
     securities: str | None = T.DEFAULT_SECURITIES,

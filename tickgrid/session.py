@@ -49,3 +49,14 @@ def materialize(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def write_once(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder (one run of its plan) and read it back.
+
+    For a streaming micro-batch, whose plan must run exactly once and which
+    cannot be cached.
+    """
+    path = work_path(df.sparkSession, "batch")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
