@@ -21,8 +21,13 @@ def day_start(ts: Column) -> Column:
 
 
 def ms_of_day(ts: Column) -> Column:
-    """Whole milliseconds since midnight of the timestamp's day."""
-    return F.timestamp_diff("MILLISECOND", day_start(ts), ts)
+    """Whole milliseconds since midnight of the timestamp's day.
+
+    Built from the clock fields, which ``timestamp_ntz`` holds without any
+    zone, in integer arithmetic.
+    """
+    seconds_ms = (F.extract(F.lit("SECOND"), ts) * F.lit(1000)).cast("long")
+    return F.hour(ts).cast("long") * 3600000 + F.minute(ts).cast("long") * 60000 + seconds_ms
 
 
 def minute_of_day(ts: Column) -> Column:
@@ -39,8 +44,8 @@ def bucket_start(ts: Column, width_ms: int) -> Column:
     """
     if width_ms <= 0:
         raise ValueError(f"width must be a positive number of milliseconds, got {width_ms}")
-    offset = F.floor(ms_of_day(ts) / F.lit(width_ms)) * F.lit(width_ms)
-    return F.timestamp_add("MILLISECOND", offset, day_start(ts))
+    ms = ms_of_day(ts)
+    return F.timestamp_add("MILLISECOND", ms - F.pmod(ms, F.lit(int(width_ms))), day_start(ts))
 
 
 def parse_moment17(text: Column) -> Column:

@@ -101,9 +101,14 @@ def clean(cells: DataFrame, n_rows: int, n_cols: int) -> Matrix:
 
 
 def from_tables(mtx_cells: DataFrame, mtx_shapes: DataFrame, name: str) -> Matrix:
-    """Matrix ``name`` from entry and shape tables (tags are not consulted)."""
+    """Matrix ``name`` from entry and shape tables (tags are not consulted).
+
+    The cleaned cells are checkpointed once: an operand is typically read by
+    a size check and by one or both sides of a join.
+    """
     n_rows, n_cols = shape_of(mtx_shapes, name)
-    return clean(mtx_cells.where(F.col("mtx") == name), n_rows, n_cols)
+    m = clean(mtx_cells.where(F.col("mtx") == name), n_rows, n_cols)
+    return Matrix(materialize(m.cells), n_rows, n_cols)
 
 
 def transpose(m: Matrix) -> Matrix:
@@ -198,23 +203,31 @@ _TILE_PAIR = T.StructType(
 
 
 def _tile_kernel(side: int, dtype):
+    """Multiply every pair of tiles of an Arrow batch with one batched matmul."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out_i, out_j, out_v = [], [], []
-            for row in pdf.itertuples(index=False):
-                ta = np.zeros((side, side), dtype=dtype)
-                tb = np.zeros((side, side), dtype=dtype)
-                ta[np.asarray(row.ai), np.asarray(row.ak)] = np.asarray(row.ax)
-                tb[np.asarray(row.bk), np.asarray(row.bj)] = np.asarray(row.by)
-                c = ta @ tb
-                r, q = np.nonzero(c)
-                out_i.append(r.astype(np.int64) + row.I * side)
-                out_j.append(q.astype(np.int64) + row.J * side)
-                out_v.append(c[r, q].astype(np.float64))
-            if out_i:
-                yield pd.DataFrame(
-                    {"i": np.concatenate(out_i), "j": np.concatenate(out_j), "value": np.concatenate(out_v)}
-                )
+            n = len(pdf)
+            if n == 0:
+                continue
+            ta = np.zeros((n, side, side), dtype=dtype)
+            tb = np.zeros((n, side, side), dtype=dtype)
+            for tiles, (ri, ci, vi) in ((ta, ("ai", "ak", "ax")), (tb, ("bk", "bj", "by"))):
+                lens = pdf[ri].map(len).to_numpy()
+                owner = np.repeat(np.arange(n), lens)
+                if owner.size:
+                    tiles[owner, np.concatenate(pdf[ri].to_numpy()), np.concatenate(pdf[ci].to_numpy())] = (
+                        np.concatenate(pdf[vi].to_numpy())
+                    )
+            c = np.matmul(ta, tb)
+            p, r, q = np.nonzero(c)
+            yield pd.DataFrame(
+                {
+                    "i": pdf["I"].to_numpy()[p] * side + r,
+                    "j": pdf["J"].to_numpy()[p] * side + q,
+                    "value": c[p, r, q].astype(np.float64),
+                }
+            )
 
     return run
 
@@ -280,8 +293,8 @@ def _blocked(a: Matrix, b: Matrix, side: int, dtype) -> DataFrame:
     spark = a.cells.sparkSession
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(key)
-    # A batch of tile pairs holds up to 2 * side**2 numbers per row; keep
-    # each Arrow batch around 64 MiB.
+    # A batch of tile pairs becomes 3 * side**2 numbers per row in the
+    # kernel; keep each batch's dense tiles around 96 MiB.
     spark.conf.set(key, str(max(1, min(10000, (1 << 22) // (side * side)))))
     try:
         return materialize(summed)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickgrid.functions.text import validate_float_format
 from tickgrid.operators import matrix as M
 from tickgrid.plans.tables import load
-from tickgrid.session import materialize, work_path
+from tickgrid.session import materialize, run_concurrently, work_path
 from tickgrid.sources import hadoop_fs
 from tickgrid.sources import matrix_text as MT
 from tickgrid.sources.matrix_files import write_matrix
@@ -211,8 +211,7 @@ def run_spec_batch(
     checks = spec_checks(specs, shapes)
     rows = specs.join(checks, "spec_id").collect()
     invalid = [(int(r["spec_id"]), r["reason"]) for r in rows if not r["ok"]]
-    parts = []
-    for r in sorted((r for r in rows if r["ok"]), key=lambda r: r["spec_id"]):
+    def run(r):
         tags = r["tags"] or DEFAULT_TAGS
         fmt = r["float_format"] or DEFAULT_FORMAT
         groups = int((r["groups"] or "1").strip())
@@ -222,7 +221,10 @@ def run_spec_batch(
         c = M.multiply_blocked(a, b, groups=groups) if groups > 1 else M.multiply(a, b)
         c = M.Matrix(materialize(c.cells), c.n_rows, c.n_cols)
         write_matrix(c, f"{output}/spec={r['spec_id']}", tags[2], fmt, max(files, 1))
-        parts.append(c.cells.select(F.lit(int(r["spec_id"])).cast("bigint").alias("spec_id"), "i", "j", "value"))
+        return c.cells.select(F.lit(int(r["spec_id"])).cast("bigint").alias("spec_id"), "i", "j", "value")
+
+    valid = sorted((r for r in rows if r["ok"]), key=lambda r: r["spec_id"])
+    parts = run_concurrently([(lambda r=r: run(r)) for r in valid])
     schema = "spec_id bigint, i bigint, j bigint, value double"
     result = M.union_cells(parts) if parts else spark.createDataFrame([], schema)
     bad = spark.createDataFrame(invalid, "spec_id bigint, reason string")

@@ -60,3 +60,17 @@ def write_once(df: DataFrame) -> DataFrame:
     path = work_path(df.sparkSession, "batch")
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def run_concurrently(actions, max_workers: int = 4) -> list:
+    """Run independent Spark actions from several driver threads.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    small writes (one per configuration, say) share the cluster instead of
+    queueing. Returns the results in order; the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
