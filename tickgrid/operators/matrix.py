@@ -150,7 +150,7 @@ def multiply(
 
     ``eps`` drops cells with ``|value| <= eps`` from the result; ``None``
     keeps every cell with a non-zero sum (for intermediate factors of a
-    chain, where only the final sum is judged).
+    chain, where the threshold applies to the final sum only).
     """
     _check_inner(a, b)
     left = a.cells.select("i", F.col("j").alias("k"), F.col("value").alias("x"))

@@ -11,11 +11,11 @@ from importlib import resources
 
 
 def statement(name: str) -> str:
-    """The reference statement for job ``name``."""
+    """The DuckDB statement for job ``name``."""
     return resources.files("tickgrid.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
 def names() -> list[str]:
-    """Jobs that have a reference statement."""
+    """Jobs that have a statement."""
     folder = resources.files("tickgrid.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
