@@ -162,12 +162,13 @@ def ridge_least_squares(
 ) -> RidgeResult:
     """Minimise ``||X w - y||^2 + ridge * ||w||^2`` by conjugate gradients.
 
-    CG on the normal equations ``(X^T X + ridge I) w = X^T y``. Every
-    eigenvalue of that system is at least ``ridge``, so the error of ``w`` is
+    CG on the normal equations ``(X^T X + ridge I) w = X^T y``, in the
+    Chronopoulos-Gear form: each pass is one checkpointed product with ``X^T
+    X + ridge I`` and one fused aggregate for all its scalars. Every
+    eigenvalue of the system is at least ``ridge``, so the error of ``w`` is
     at most ``||r|| / ridge``; the loop stops once that bound is below
     ``rel_tol`` times the largest ``|w_j|``. ``y`` is the first column of
-    ``Y``; rows without a label count as 0. Each pass is one checkpointed
-    product with ``X^T X`` and two scalar aggregates.
+    ``Y``; rows without a label count as 0.
     """
     if ridge <= 0:
         raise ValueError("ridge must be positive")
@@ -177,40 +178,47 @@ def ridge_least_squares(
     labels = y.cells.where(F.col("j") == 0).select("i", F.col("value").alias("y"))
     b = x.cells.join(labels, "i").groupBy("j").agg(F.sum(F.col("value") * F.col("y")).alias("b"))
     ids = spark.range(n).select(F.col("id").alias("j"))
-    st = materialize(
-        ids.join(b, "j", "left").select(
-            "j",
-            F.lit(0.0).alias("w"),
-            F.coalesce("b", F.lit(0.0)).alias("r"),
-            F.coalesce("b", F.lit(0.0)).alias("p"),
-        )
+    zero = F.lit(0.0)
+    # State per column index: w (solution), r (residual), p (direction),
+    # s (the system applied to p).
+    st = ids.join(b, "j", "left").select(
+        "j", zero.alias("w"), F.coalesce("b", zero).alias("r"), zero.alias("p"), zero.alias("s")
     )
-    rr = float(st.agg(F.sum(F.col("r") * F.col("r"))).first()[0] or 0.0)
     passes = 0
-    while passes < max_passes and rr > 0:
-        passes += 1
-        ap = _gram_apply(x, st.select("j", "p"), ["p"]).select("j", F.col("p").alias("ap"))
-        st2 = materialize(
-            st.join(ap, "j", "left").withColumn(
-                "ap", F.coalesce("ap", F.lit(0.0)) + F.lit(float(ridge)) * F.col("p")
+    gamma_old = alpha_old = None
+    while passes < max_passes:
+        ar = _gram_apply(x, st.select("j", "r"), ["r"]).select("j", F.col("r").alias("ar"))
+        cur = materialize(
+            st.join(ar, "j", "left").withColumn(
+                "ar", F.coalesce("ar", zero) + F.lit(float(ridge)) * F.col("r")
             )
         )
-        pap = float(st2.agg(F.sum(F.col("p") * F.col("ap"))).first()[0] or 0.0)
-        if pap <= 0:
+        gamma, delta, wmax = cur.agg(
+            F.sum(F.col("r") * F.col("r")), F.sum(F.col("r") * F.col("ar")), F.max(F.abs("w"))
+        ).first()
+        gamma, delta, wmax = float(gamma or 0.0), float(delta or 0.0), float(wmax or 0.0)
+        if passes > 0 and np.sqrt(gamma) / ridge <= rel_tol * wmax:
+            st = cur
             break
-        alpha = rr / pap
-        st3 = st2.select(
-            "j", "p",
+        if gamma == 0.0 or delta <= 0.0:
+            st = cur
+            break
+        passes += 1
+        if gamma_old is None:
+            beta, alpha = 0.0, gamma / delta
+        else:
+            beta = gamma / gamma_old
+            alpha = gamma / (delta - beta * gamma / alpha_old)
+        gamma_old, alpha_old = gamma, alpha
+        p = F.col("r") + F.lit(beta) * F.col("p")
+        s_ = F.col("ar") + F.lit(beta) * F.col("s")
+        st = cur.select("j", "w", "r", p.alias("p"), s_.alias("s")).select(
+            "j",
             (F.col("w") + F.lit(alpha) * F.col("p")).alias("w"),
-            (F.col("r") - F.lit(alpha) * F.col("ap")).alias("r"),
+            (F.col("r") - F.lit(alpha) * F.col("s")).alias("r"),
+            "p",
+            "s",
         )
-        rr_new, wmax = st3.agg(F.sum(F.col("r") * F.col("r")), F.max(F.abs("w"))).first()
-        rr_new, wmax = float(rr_new or 0.0), float(wmax or 0.0)
-        beta = rr_new / rr
-        rr = rr_new
-        st = st3.select("j", "w", "r", (F.col("r") + F.lit(beta) * F.col("p")).alias("p"))
-        if np.sqrt(rr) / ridge <= rel_tol * wmax:
-            break
     weights = materialize(st.select("j", "w"))
     fit = x.cells.join(weights, "j").groupBy("i").agg(F.sum(F.col("value") * F.col("w")).alias("f"))
     rows = spark.range(x.n_rows).select(F.col("id").alias("i"))
