@@ -121,3 +121,15 @@ def test_matrix_job_over_text_directories(spark, scratch):
     assert not [n for n in names if n.startswith("_attempt")]
     bad = {r.reason for r in spark.read.parquet(f"{scratch}/C/quarantine").collect()}
     assert bad == {"value", "tag"}
+
+
+def test_shuffled_product_salts_a_hot_inner_index(spark):
+    rng = np.random.default_rng(11)
+    a = np.where(rng.random((60, 8)) < 0.2, rng.integers(-3, 4, (60, 8)), 0)
+    a[:, 3] = rng.integers(1, 4, 60)  # one inner index holds most left entries
+    b = np.where(rng.random((8, 5)) < 0.6, rng.integers(-3, 4, (8, 5)), 0)
+    b[3, :] = 2
+    got = M.multiply(_m(spark, a), _m(spark, b), max_broadcast=0)
+    plan = got.cells._jdf.queryExecution().executedPlan().toString()
+    assert "__salt" in plan
+    assert np.array_equal(_dense(got), a @ b)
