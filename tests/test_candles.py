@@ -148,3 +148,17 @@ def test_candle_job_writes_sorted_files_and_quarantine(spark, trade_dir, scratch
                  ("d.csv", 4): "moment", ("d.csv", 5): "price"}
     with pytest.raises(Exception):
         run_candle_job(spark, trade_dir, out)
+
+
+def test_header_join_salts_a_hot_file_when_headers_are_not_broadcast(spark, trade_dir):
+    lines = read_lines(spark, trade_dir)
+    body = lines.where(F.col("line_no") > 1)
+    from tickgrid.operators.joins import join_small
+
+    joined = join_small(body, TT.headers(lines), "file_path", "left", max_rows=0, spread=F.col("line_no"))
+    got = sorted((r.file_path.rsplit("/", 1)[-1], r.line_no, r.moment_pos) for r in joined.collect())
+    want = sorted(
+        (r.file_path.rsplit("/", 1)[-1], r.line_no, r.moment_pos)
+        for r in body.join(TT.headers(lines), "file_path", "left").collect()
+    )
+    assert got == want

@@ -1,29 +1,75 @@
-"""Join helpers that broadcast a side only after checking its size."""
+"""Join helpers: broadcast only behind a size check, salting beyond it."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest row count a side may have to be sent whole to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
+# Buckets a hot key of a shuffled join is spread over.
+SALT_BUCKETS = 32
 
 
 def join_small(
     big: DataFrame,
     small: DataFrame,
-    on: str | Sequence[str],
+    on: str,
     how: str = "inner",
     max_rows: int = BROADCAST_MAX_ROWS,
+    spread: Column | None = None,
 ) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` when it is proven small.
+    """Join ``big`` with ``small`` on ``on``, broadcasting ``small`` when proven small.
 
-    The row count of ``small`` is measured first; beyond ``max_rows`` the join
-    is left to Catalyst and adaptive execution (sort-merge join with skew
-    splitting).
+    The row count of ``small`` is measured first. Beyond ``max_rows`` both
+    sides are shuffled and hot keys of ``big`` are salted (see
+    :func:`salted_join`); ``spread`` is the column of ``big`` whose hash
+    picks a hot row's bucket (a deterministic choice, so task retries
+    agree); without it the shuffled join is left to adaptive execution.
     """
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on=on, how=how)
-    return big.join(small, on=on, how=how)
+    if spread is None:
+        return big.join(small, on=on, how=how)
+    return salted_join(big, small, on, how, spread)
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    on: str,
+    how: str,
+    spread: Column,
+    big_rows: int | None = None,
+    buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """Shuffled join on ``on`` that spreads hot keys of ``big`` over ``buckets`` tasks.
+
+    A key is hot when it holds more than one partition's share of ``big``'s
+    rows; fewer keys than there are partitions can be hot, so their list is
+    small enough to broadcast. Rows of ``big`` with a hot key are split by a
+    hash of ``spread``; the ``small`` rows of that key are replicated once
+    per bucket. Other keys join as usual (bucket 0).
+    """
+    spark = big.sparkSession
+    n = big.count() if big_rows is None else big_rows
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = max(1, n // max(parts, 1))
+    hot = F.broadcast(
+        big.groupBy(on).agg(F.count(F.lit(1)).alias("__n"))
+        .where(F.col("__n") > share)
+        .select(on, F.lit(True).alias("__hot"))
+    )
+    salted_big = big.join(hot, on, "left").withColumn(
+        "__salt",
+        F.when(F.col("__hot"), F.pmod(F.xxhash64(spread), F.lit(buckets))).otherwise(F.lit(0)).cast("int"),
+    )
+    salted_small = small.join(hot, on, "left").withColumn(
+        "__salt",
+        F.explode(F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
+    )
+    return (
+        salted_big.drop("__hot")
+        .join(salted_small.drop("__hot"), [on, "__salt"], how)
+        .drop("__salt")
+    )

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickgrid.operators.joins import salted_join
 from tickgrid.session import materialize
 
 EPS = 1e-9
@@ -128,51 +129,19 @@ def _check_inner(a: Matrix, b: Matrix) -> None:
         )
 
 
-# Buckets a hot inner index of a shuffled product is spread over.
-SALT_BUCKETS = 32
-
-
 def _join_inner(left: DataFrame, right: DataFrame, max_cells: int) -> DataFrame:
     """Join ``(i, k, x)`` with ``(k, j, y)`` on ``k``, broadcasting a proven-small side.
 
     Beyond the broadcast bound both sides are shuffled, with hot inner
-    indices salted (see :func:`_salted_join`).
+    indices of the left side salted by row (see
+    :func:`tickgrid.operators.joins.salted_join`).
     """
     if right.count() <= max_cells:
         return left.join(F.broadcast(right), "k")
     n_left = left.count()
     if n_left <= max_cells:
         return F.broadcast(left).join(right, "k")
-    return _salted_join(left, right, n_left)
-
-
-def _salted_join(left: DataFrame, right: DataFrame, n_left: int, buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Shuffled join on ``k`` that spreads hot inner indices over ``buckets`` tasks.
-
-    An index is hot when it holds more than one partition's share of the
-    left rows; fewer indices than there are partitions can be hot, so their
-    list is small enough to broadcast. Left rows of a hot index are split
-    by a hash of ``i``; the right rows of that index are replicated once per
-    bucket. Other indices join as usual (bucket 0).
-    """
-    spark = left.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    share = max(1, n_left // max(parts, 1))
-    hot = (
-        left.groupBy("k").agg(F.count(F.lit(1)).alias("__n"))
-        .where(F.col("__n") > share)
-        .select("k", F.lit(True).alias("__hot"))
-    )
-    hot = F.broadcast(hot)
-    salted_left = left.join(hot, "k", "left").withColumn(
-        "__salt",
-        F.when(F.col("__hot"), F.pmod(F.xxhash64("i"), F.lit(buckets))).otherwise(F.lit(0)).cast("int"),
-    )
-    salted_right = right.join(hot, "k", "left").withColumn(
-        "__salt",
-        F.explode(F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
-    )
-    return salted_left.drop("__hot").join(salted_right.drop("__hot"), ["k", "__salt"]).drop("__salt")
+    return salted_join(left, right, "k", "inner", F.col("i"), big_rows=n_left)
 
 
 def _finish(summed: DataFrame, eps: float | None) -> DataFrame:
