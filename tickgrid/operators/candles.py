@@ -172,13 +172,15 @@ def multi_width(
 ) -> DataFrame:
     """Candles of several widths from one read of the trades.
 
-    Trades are aggregated once at the greatest common divisor of the widths;
-    every width is then a rollup of those partials, so the trade table is
-    scanned and shuffled once.
+    Trades are aggregated once at the greatest common divisor of the widths
+    and the partials are checkpointed; every width is then a rollup of those
+    partials, so the trade table is scanned and shuffled once.
     """
+    from tickgrid.session import materialize
+
     widths = [int(w) for w in widths_ms]
     g = reduce(math.gcd, widths)
-    base = build_partials(trades, g, securities, date_from, date_to, time_from, time_to)
+    base = materialize(build_partials(trades, g, securities, date_from, date_to, time_from, time_to))
     outs = []
     for w in widths:
         parts = base if w == g else rollup(base, w)
