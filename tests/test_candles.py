@@ -162,3 +162,13 @@ def test_header_join_salts_a_hot_file_when_headers_are_not_broadcast(spark, trad
         for r in body.join(TT.headers(lines), "file_path", "left").collect()
     )
     assert got == want
+
+
+def test_read_trades_and_sorted_layout(spark, trade_dir):
+    trades = TT.read_trades(spark, trade_dir)
+    assert trades.columns == ["symbol", "ts", "price", "deal_id"]
+    assert trades.count() == 11
+    c = C.build_candles(trades, date_from=None, date_to=None, time_from="0000", time_to="2400")
+    parts = C.sort_candles(c, num_files=2).rdd.glom().collect()
+    flat = [(r.symbol, r.moment) for p in parts for r in p]
+    assert flat == sorted(flat)

@@ -133,3 +133,19 @@ def test_shuffled_product_salts_a_hot_inner_index(spark):
     plan = got.cells._jdf.queryExecution().executedPlan().toString()
     assert "__salt" in plan
     assert np.array_equal(_dense(got), a @ b)
+
+
+def test_entries_of_several_directories_and_sorted_cells(spark, scratch):
+    from tickgrid.sources.matrix_text import read_entries
+
+    a = _m(spark, [[1, 0], [0, 2]])
+    write_matrix(a, f"{scratch}/P", "A", "%.1f")
+    write_matrix(a, f"{scratch}/Q", "B", "%.1f")
+    e = read_entries(spark, f"{scratch}/P", f"{scratch}/Q")
+    assert sorted(tuple(r) for r in e.collect()) == [
+        ("A", 0, 0, 1.0), ("A", 1, 1, 2.0), ("B", 0, 0, 1.0), ("B", 1, 1, 2.0)
+    ]
+    sides, unknown = M.split_by_tag(e.unionByName(spark.createDataFrame([("Z", 0, 0, 1.0)], e.schema)))
+    assert sides.count() == 4 and unknown.count() == 1
+    cells = [(r.i, r.j) for r in M.sort_cells(a).collect()]
+    assert cells == [(0, 0), (1, 1)]

@@ -253,3 +253,17 @@ def format_line(candles: DataFrame) -> DataFrame:
         *[format_number(F.col(c), "%.1f") for c in ("open", "high", "low", "close")],
     )
     return candles.withColumn("line", line)
+
+
+def sort_candles(candles: DataFrame, num_files: int | None = None) -> DataFrame:
+    """Candles in output order: by symbol (binary), then start time.
+
+    With ``num_files`` the order holds within each of that many range
+    partitions, which ascend across partitions: the layout of sorted output
+    files, without a single-task global sort.
+    """
+    if num_files is None:
+        return candles.orderBy("symbol", "moment")
+    return candles.repartitionByRange(int(num_files), "symbol", "moment").sortWithinPartitions(
+        "symbol", "moment"
+    )

@@ -411,9 +411,32 @@ def multiply_sampled(
     return Matrix(drop_zeros(summed, eps), a.n_rows, b.n_cols)
 
 
-def sorted_cells(m: Matrix) -> DataFrame:
-    """Cells ordered by row, then column."""
-    return m.cells.orderBy("i", "j")
+def sort_cells(m: Matrix, num_files: int | None = None) -> DataFrame:
+    """Cells ordered numerically by row, then column.
+
+    With ``num_files`` the order holds within each of that many ascending
+    range partitions (the layout of sorted output files).
+    """
+    if num_files is None:
+        return m.cells.orderBy("i", "j")
+    return m.cells.repartitionByRange(int(num_files), "i", "j").sortWithinPartitions("i", "j")
+
+
+def split_by_tag(entries: DataFrame, tags: str = "ABC") -> tuple[DataFrame, DataFrame]:
+    """Entries labelled ``left``/``right`` by their exact tag, and the rest.
+
+    Returns ``(sides, unknown)``: ``sides`` has ``side, i, j, value``;
+    ``unknown`` holds the entries whose tag is neither the left nor the right
+    letter of ``tags``.
+    """
+    if len(tags) != 3 or tags[0] == tags[1]:
+        raise ValueError(f"tags must be three letters with distinct left and right: {tags!r}")
+    side = F.when(F.col("tag") == tags[0], F.lit("left")).when(F.col("tag") == tags[1], F.lit("right"))
+    labelled = entries.withColumn("side", side)
+    return (
+        labelled.where(F.col("side").isNotNull()).select("side", "i", "j", "value"),
+        labelled.where(F.col("side").isNull()).drop("side"),
+    )
 
 
 def union_cells(parts: Sequence[DataFrame]) -> DataFrame:

@@ -73,28 +73,10 @@ def mtx_sum_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.sum_cells(load(spark, tables_dir, "mtx_cells"), ["mtx"]).select("mtx", "i", "j", "value")
 
 
-def split_by_tag(entries: DataFrame, tags: str = TAGS) -> tuple[DataFrame, DataFrame]:
-    """Entries labelled ``left``/``right`` by their exact tag, and the rest.
-
-    Returns ``(sides, unknown)``: ``sides`` has ``side, i, j, value``;
-    ``unknown`` holds the entries whose tag is neither the left nor the
-    right letter.
-    """
-    if len(tags) != 3 or tags[0] == tags[1]:
-        raise ValueError(f"tags must be three letters with distinct left and right: {tags!r}")
-    left, right = tags[0], tags[1]
-    side = F.when(F.col("tag") == left, F.lit("left")).when(F.col("tag") == right, F.lit("right"))
-    labelled = entries.withColumn("side", side)
-    return (
-        labelled.where(F.col("side").isNotNull()).select("side", "i", "j", "value"),
-        labelled.where(F.col("side").isNull()).drop("side"),
-    )
-
-
 def mtx_split_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries of X and W assigned to the left or right operand by tag letter."""
     cells = load(spark, tables_dir, "mtx_cells").where(F.col("mtx").isin("X", "W"))
-    sides, _ = split_by_tag(cells, TAGS)
+    sides, _ = M.split_by_tag(cells, TAGS)
     return sides
 
 

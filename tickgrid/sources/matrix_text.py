@@ -122,3 +122,16 @@ def read_matrix_dir(spark: SparkSession, path: str, tag: str | None = None) -> M
     if tag is not None:
         good = good.where(F.col("tag") == tag)
     return M.clean(good, n_rows, n_cols)
+
+
+def read_matrix(spark: SparkSession, path: str, tag: str | None = None) -> M.Matrix:
+    """Read a matrix directory (``data/`` and ``size``) as a :class:`Matrix`."""
+    return read_matrix_dir(spark, path, tag)
+
+
+def read_entries(spark: SparkSession, *paths: str) -> DataFrame:
+    """Entries ``(tag, i, j, value)`` of several matrix directories, repeats kept."""
+    data = [f"{p.rstrip('/')}/data" for p in paths if hadoop_fs.exists(spark, f"{p.rstrip('/')}/data")]
+    if not data:
+        return spark.createDataFrame([], "tag string, i bigint, j bigint, value double")
+    return scan_entries(read_lines(spark, data)).select("tag", "i", "j", "value")
