@@ -172,3 +172,36 @@ def test_read_trades_and_sorted_layout(spark, trade_dir):
     parts = C.sort_candles(c, num_files=2).rdd.glom().collect()
     flat = [(r.symbol, r.moment) for p in parts for r in p]
     assert flat == sorted(flat)
+
+
+def test_candle_spec_check_reports_the_first_failing_check(spark):
+    from tickgrid.plans.candle_job import check_candle_specs
+
+    schema = ("spec_id bigint, width string, securities string, date_from string, date_to string, "
+              "time_from string, time_to string, num_reducers string")
+    specs = spark.createDataFrame(
+        [
+            (1, None, None, None, None, None, None, None),             # all defaults
+            (2, " 60000 ", '".*"', "20191101", "20200301", "1000", "1800", "2"),
+            (3, "0", ".*", "20191101", "20200301", "1000", "1800", "1"),
+            (4, "-5", "[", "2019-11-01", "20200301", "1000", "1800", "1"),
+            (5, "60000", ".*", "20191101", "20200301", "25:00", "1800", "1"),
+            (6, "60000", "[A-Z", "20191101", "20200301", "1000", "1800", "1"),
+            (7, "60000", ".*", "20191101", "20200301", "1000", "1800", "0"),
+            (8, "60000", ".*", "20191101", "20200301", "1800", "1000", "1"),  # empty session
+            (9, "abc", ".*", "20191101", "20200301", "1000", "1800", "1"),
+        ],
+        schema,
+    )
+    got = [tuple(r) for r in check_candle_specs(spark, specs).orderBy("spec_id").collect()]
+    assert got == [
+        (1, True, None),
+        (2, True, None),
+        (3, False, "width"),
+        (4, False, "width"),
+        (5, False, "time"),
+        (6, False, "securities"),
+        (7, False, "num_reducers"),
+        (8, True, None),
+        (9, False, "width"),
+    ]
