@@ -2,8 +2,9 @@
 
 A text is a sequence of words (lower-case A to Z, white space between them) and
 an end. Each word is written as its bytes and a space, each byte as eight binary
-choices. The contexts of a byte are the bytes before it, back to the start of
-its word and ``DEPTH`` bytes at most. For every context and choice a
+choices. The contexts of a byte are the ``DEPTH`` bytes before it at most, back
+to the start of its word or, for a word's first bytes, the end of the word
+before. For every context and choice a
 Krichevsky-Trofimov estimator counts what the training texts did; the weights
 of context-tree weighting mix the estimates of all depths, and a context that
 was never seen leaves the estimate to the depth above it.
@@ -31,41 +32,99 @@ from tickgrid.llm.texts import Words, map_texts
 from tickgrid.session import work_path
 
 #: Bytes of the longest context.
-DEPTH = 4
+DEPTH = 5
+#: First bytes of a word whose contexts reach into the word before, and how far.
+JOINT = 3
 #: Bytes of text in a block, about, and blocks whose words one shard counts.
 BLOCK_BYTES, BLOCKS_PER_SHARD = 24 << 20, 4
 SPACE, END = 32, 10
-#: The end of a text: a line feed where a word could start. Byte sequences have 40 bits, nearest context first.
-END_GRAM = SPACE << 32 | END
 LN10 = np.log(10)
 
 
-def grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of each word and its closing space: contexts and byte as one number; and their count per word."""
-    sizes = pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
-    data = np.frombuffer(b"".join([w + b" " for w in words.cast(pa.binary()).to_pylist()]), np.uint8).astype(np.int64)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(sizes + 1) - sizes - 1, sizes + 1)
-    out = data.copy()
-    for back in range(1, DEPTH + 1):
-        context = np.where(place >= back, np.roll(data, back), np.where(place == back - 1, SPACE, 0))
-        out |= context << (8 * (DEPTH + 1 - back))
-    return out, sizes + 1
+def first_and_last(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first JOINT bytes of each word with its closing space, and its last JOINT bytes, as numbers (0: none)."""
+    head, tail = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
+    for k in range(JOINT):
+        head |= np.where(k < sizes, data[np.minimum(starts + k, len(data) - 1)], 0) << (8 * k)
+        tail |= np.where(k < sizes - 1, data[np.maximum(starts + sizes - 2 - k, 0)], 0) << (8 * k)
+    return head, tail
 
 
 class Block:
-    """Words of a batch and how often each occurs in the texts to learn from."""
+    """The byte sequences of a batch of texts, and how often texts to learn from hold them.
 
-    def __init__(self, texts: pa.Array, learn: np.ndarray):
-        self.words = Words(pc.ascii_lower(pc.fill_null(texts, "")))
-        self.learned = np.bincount(self.words.codes[learn[self.words.owner]], minlength=len(self.words.distinct))
-        self.grams, self.sizes = grams(self.words.distinct)
+    A word's first bytes have contexts that reach back into the word before;
+    those of later bytes end where the word starts. So the bytes of a text are
+    those of its joints (end of a word, start of the next) and of the rest of
+    its words, and each distinct joint and word is handled once.
+    """
 
-    def gram_counts(self, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    def __init__(self, texts: pa.Array, learn: np.ndarray):
+        self.words = words = Words(pc.ascii_lower(pc.fill_null(texts, "")))
+        self.learned = np.bincount(words.codes[learn[words.owner]], minlength=len(words.distinct))
+        self.sizes = pc.binary_length(words.distinct).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+        spelled = b"".join([w + b" " for w in words.distinct.cast(pa.binary()).to_pylist()]) or b"\0"
+        data = np.frombuffer(spelled, np.uint8).astype(np.int64)
+        starts = np.cumsum(self.sizes) - self.sizes
+
+        # Bytes after the first ones of each word.
+        place = np.arange(len(data)) - np.repeat(starts, self.sizes) if len(starts) else np.zeros(1, np.int64)
+        self.rest = place >= JOINT
+        code = data.copy()
+        for back in range(1, DEPTH + 1):
+            context = np.where(place >= back, np.roll(data, back), np.where(place == back - 1, SPACE, 0))
+            code |= context << (8 * (DEPTH + 1 - back))
+        self.word_grams = code[self.rest]
+        self.word_sizes = np.maximum(self.sizes - JOINT, 0)
+
+        # Joints: the last bytes of a word (or the start of the text) and the first of the next (or the end).
+        head, tail = first_and_last(data, starts, self.sizes)
+        counts = words.per_row()
+        last = np.cumsum(counts) - 1
+        first = last - counts + 1
+        before = np.full(len(words.codes), END, np.int64)
+        before[1:] = tail[words.codes[:-1]]
+        before[first[counts > 0]] = END
+        closing = np.full(len(texts), END, np.int64)
+        closing[counts > 0] = tail[words.codes[last[counts > 0]]]
+        joints = np.r_[before << (8 * JOINT) | head[words.codes], closing << (8 * JOINT) | END]
+        self.owner = np.r_[words.owner, np.arange(len(texts))]
+        found, self.joint = np.unique(joints, return_inverse=True)
+        self.joints_learned = np.bincount(self.joint[learn[self.owner]], minlength=len(found))
+        context = np.zeros(len(found), np.int64)  # nearest byte lowest
+        context |= found >> (8 * JOINT) << 8 | SPACE
+        grams, present = [], []
+        for k in range(JOINT):
+            byte = found >> (8 * k) & 255
+            code = byte.copy()
+            for back in range(1, DEPTH + 1):
+                code |= (context >> (8 * (back - 1)) & 255) << (8 * (DEPTH + 1 - back))
+            grams.append(code)
+            present.append(byte > 0)
+            context = (context << 8 | byte) & ((1 << (8 * DEPTH)) - 1)
+        self.joint_grams, self.joint_bytes = np.stack(grams, axis=1), np.stack(present, axis=1)
+
+    def all_grams(self) -> np.ndarray:
+        """Every byte sequence, those of words first."""
+        return np.r_[self.word_grams, self.joint_grams[self.joint_bytes]]
+
+    def gram_counts(self) -> tuple[np.ndarray, np.ndarray]:
         """Distinct byte sequences and how often texts to learn from hold them."""
-        found, at = np.unique(np.r_[self.grams, END_GRAM], return_inverse=True)
-        weights = np.r_[np.repeat(self.learned, self.sizes), texts].astype(float)
+        found, at = np.unique(self.all_grams(), return_inverse=True)
+        weights = np.r_[
+            np.repeat(self.learned, self.word_sizes), np.repeat(self.joints_learned, self.joint_bytes.sum(axis=1))
+        ].astype(float)
         return found, np.bincount(at, weights=weights, minlength=len(found)).astype(np.int64)
 
+    def text_scores(self, known: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Sum of the scores of each text's bytes; ``known`` are the sorted byte sequences."""
+        by_byte = np.r_[0, np.cumsum(scores[np.searchsorted(known, self.word_grams)])]
+        stops = np.cumsum(self.word_sizes)
+        rest = self.words.sums(by_byte[stops] - by_byte[stops - self.word_sizes])
+        joint = np.zeros(self.joint_grams.shape)
+        joint[self.joint_bytes] = scores[np.searchsorted(known, self.joint_grams[self.joint_bytes])]
+        return rest + np.bincount(self.owner, weights=joint.sum(axis=1)[self.joint], minlength=self.words.rows)
+
     def word_keys(self) -> np.ndarray:
         """Negative 64-bit hashes, which no byte sequence equals."""
         hashed = [xxhash.xxh3_64_intdigest(w) for w in self.words.distinct.cast(pa.binary()).to_pylist()]
@@ -162,7 +221,7 @@ class Top:
 def gram_scores(codes: np.ndarray, counts: np.ndarray, top: Top) -> np.ndarray:
     """log10 probability of each byte after its contexts."""
     score = np.zeros(len(codes))
-    nearest, byte = codes >> 32, codes & 255
+    nearest, byte = codes >> (8 * DEPTH), codes & 255
     for bit in range(8):
         levels, weights, _ = tree(codes, counts, bit)
         p = seen = None
@@ -191,7 +250,7 @@ def learn(docs: DataFrame) -> DataFrame:
         def step(batch):
             learned = ~batch.column(1).to_numpy(zero_copy_only=False)
             return pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in Block(batch.column(0), learned).gram_counts(int(learned.sum()))], ["gram", "n"]
+                [pa.array(x) for x in Block(batch.column(0), learned).gram_counts()], ["gram", "n"]
             )
 
         return step
@@ -199,7 +258,7 @@ def learn(docs: DataFrame) -> DataFrame:
     path = work_path(spark, "byte-contexts")
     counted = map_texts(docs.select("text", "held_out"), "text", count, "gram bigint, n bigint")
     # Contexts that share their two nearest bytes are weighted together.
-    nearest = F.shiftright("gram", 24).alias("nearest")
+    nearest = F.shiftright("gram", 8 * (DEPTH - 1)).alias("nearest")
     counted.groupBy("gram").agg(F.sum("n").alias("n")).select("gram", "n", nearest).write.parquet(path)
     sequences = spark.read.parquet(path)
     shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -218,16 +277,22 @@ def learn(docs: DataFrame) -> DataFrame:
     )
 
 
-def ask(table: pa.Table, shards: int) -> pa.Table:
-    """One block's distinct keys, in order, for each shard; words with their counts in texts to learn from."""
-    block = Block(table["text"].combine_chunks(), ~table["held_out"].to_numpy())
-    words = block.word_keys()
-    keys = np.r_[np.unique(np.r_[block.grams, END_GRAM]), words]
-    n = np.r_[np.zeros(len(keys) - len(words), np.int64), block.learned]
+def questions(grams: np.ndarray, words: np.ndarray, shards: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct keys of a block, and for each shard the places of those it answers."""
+    keys = np.r_[grams, words]
     shard = keys % shards
-    order = np.lexsort((keys, shard))
+    order = np.argsort(shard, kind="stable")
     ends = np.searchsorted(shard[order], np.arange(shards + 1))
-    spans = [order[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+    return keys, [order[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+
+
+def ask(table: pa.Table, shards: int) -> pa.Table:
+    """One block's distinct keys for each shard; words with their counts in texts to learn from."""
+    table = table.sort_by("row")
+    block = Block(table["text"].combine_chunks(), ~table["held_out"].to_numpy())
+    grams = np.unique(block.all_grams())
+    keys, spans = questions(grams, block.word_keys(), shards)
+    n = np.r_[np.zeros(len(grams), np.int64), block.learned]
     return pa.table({
         "block": pa.array([table["block"][0].as_py()] * shards, pa.int32()),
         "shard": pa.array(range(shards), pa.int32()),
@@ -248,30 +313,27 @@ def answer(asked: pa.Table, scores: pa.Table) -> pa.Table:
     values, ends = value[at], np.cumsum([0, *map(len, spans)])
     size = len(spans)
     return pa.table({
-        "block": asked["block"], "keys": asked["keys"],
+        "block": asked["block"], "shard": asked["shard"],
         "vals": pa.array([arrow(values[a:b]) for a, b in zip(ends, ends[1:], strict=False)], pa.binary()),
         "total": pa.array([total] * size, pa.float64()), "different": pa.array([distinct] * size, pa.int64()),
     })
 
 
 def score_block(texts: pa.Table, answers: pa.Table) -> pa.Table:
-    """Sum up the answers for each text of a block."""
-    keys, vals = (
-        np.concatenate([np.frombuffer(x, kind) for x in answers[c].to_pylist()])
-        for c, kind in (("keys", np.int64), ("vals", np.float64))
-    )
-    order = np.argsort(keys)
-    keys, vals = keys[order], vals[order]
+    """Sum up the answers for each text of a block, asked in the same order of texts."""
+    texts, answers = texts.sort_by("row"), answers.sort_by("shard")
     learned = ~texts["held_out"].to_numpy()
     block = Block(texts["text"].combine_chunks(), learned)
+    grams = np.unique(block.all_grams())
+    words = block.word_keys()
+    keys, spans = questions(grams, words, len(answers))
+    vals = np.zeros(len(keys))
+    for at, x in zip(spans, answers["vals"].to_pylist(), strict=True):
+        vals[at] = np.frombuffer(x, np.float64)
     ends = answers["ends"].to_numpy()[0]  # texts to learn from, each with one end
     tokens = answers["total"].to_numpy().sum() + ends
     different = answers["different"].to_numpy().sum() + (ends > 0)
-    end_score = vals[np.searchsorted(keys, END_GRAM)]
-    seen = vals[np.searchsorted(keys, block.word_keys())]
-    by_byte = np.r_[0, np.cumsum(vals[np.searchsorted(keys, block.grams)])]
-    stops = np.cumsum(block.sizes)
-    spelled = by_byte[stops] - by_byte[stops - block.sizes]
+    seen = vals[len(grams):]
     n = block.words.per_row() + 1
     return pa.table({
         "id": texts["id"], "held_out": texts["held_out"], "n_tokens": pa.array(n),
@@ -280,7 +342,7 @@ def score_block(texts: pa.Table, answers: pa.Table) -> pa.Table:
         "base_score": pa.array(
             block.words.sums(np.log10(seen + 1)) + np.log10(ends + 1) - n * np.log10(tokens + different + 1)
         ),
-        "score": pa.array(block.words.sums(spelled) + end_score),
+        "score": pa.array(block.text_scores(grams, vals[: len(grams)])),
     })
 
 
@@ -298,13 +360,13 @@ def score_documents(docs: DataFrame, held_out: Column, id: str = "doc_id", text:
     blocks = max(1, -(-(size or 0) // BLOCK_BYTES))
     shards = -(-blocks // BLOCKS_PER_SHARD)
     scores = learn(texts).withColumn("shard", F.pmod("gram", F.lit(shards)).cast("int"))
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
+    dealt = texts.withColumn("row", F.xxhash64("id", "text")).withColumn("block", F.pmod("row", F.lit(blocks)).cast("int"))
     asked = dealt.groupBy("block").applyInArrow(
         lambda t: ask(t, shards), "block int, shard int, keys binary, n binary"
     )
     answers = (
         asked.groupBy("shard").cogroup(scores.groupBy("shard"))
-        .applyInArrow(answer, "block int, keys binary, vals binary, total double, different bigint")
+        .applyInArrow(answer, "block int, shard int, vals binary, total double, different bigint")
         .withColumn("ends", F.lit(ends))
     )
     kind = docs.schema[id].dataType.simpleString()

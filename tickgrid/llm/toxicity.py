@@ -34,6 +34,8 @@ MAX_PER_CLASS = 3000
 ORDINARY_BYTES, TOXIC_BYTES = 64 << 10, 16 << 10
 #: Shorter words hold too few letter triples to be told apart.
 MIN_LETTERS = 4
+#: Inflected words share their first letters; stems of these lengths are learned too.
+STEMS = (4, 5, 6)
 #: Bytes saved by the toxic dictionary above which a window is counted.
 GAINS = (6, 9, 13, 18)
 PUNCTUATION = ".,;:!?\"'()[]{}<>|*_-=/\\"
@@ -109,7 +111,7 @@ def features(texts: pa.Array, ordinary: zstandard.ZstdCompressor, toxic: zstanda
 
 
 def contexts(texts: pa.Array) -> Counter:
-    """How many different words each window follows; copies of one text add nothing."""
+    """How many different words each window, or window's first letters, follow; copies of one text add nothing."""
     words = Words(texts)
     coded = windows(words.distinct).dictionary_encode()
     shown = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
@@ -120,7 +122,11 @@ def contexts(texts: pa.Array) -> Counter:
     before = np.where(first, -1, np.roll(seen, 1))
     pairs = np.unique(seen * (len(shown) + 1) + before + 1)
     found = np.bincount(pairs // (len(shown) + 1), minlength=len(coded.dictionary))
-    return Counter(dict(zip(coded.dictionary.to_pylist(), found.tolist(), strict=True)))
+    out: Counter = Counter()
+    for word, n in zip(coded.dictionary.to_pylist(), found.tolist(), strict=True):
+        for letters in {word, *(word[:k] for k in STEMS)}:
+            out[letters] += n
+    return out
 
 
 def marks(toxic: Counter, ordinary: Counter) -> list[str]:
