@@ -36,7 +36,7 @@ DEPTH = 5
 #: First bytes of a word whose contexts reach into the word before, and how far.
 JOINT = 3
 #: Bytes of text in a block, about, and blocks whose words one shard counts.
-BLOCK_BYTES, BLOCKS_PER_SHARD = 24 << 20, 4
+BLOCK_BYTES, BLOCKS_PER_SHARD = 8 << 20, 8
 SPACE, END = 32, 10
 LN10 = np.log(10)
 
@@ -256,7 +256,7 @@ def learn(docs: DataFrame) -> DataFrame:
         return step
 
     path = work_path(spark, "byte-contexts")
-    counted = map_texts(docs.select("text", "held_out"), "text", count, "gram bigint, n bigint")
+    counted = map_texts(docs.select("text", "held_out"), "text", count, "gram bigint, n bigint", BLOCK_BYTES)
     # Contexts that share their two nearest bytes are weighted together.
     nearest = F.shiftright("gram", 8 * (DEPTH - 1)).alias("nearest")
     counted.groupBy("gram").agg(F.sum("n").alias("n")).select("gram", "n", nearest).write.parquet(path)

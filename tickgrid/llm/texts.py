@@ -50,13 +50,14 @@ def map_texts(
     text: str,
     make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]],
     schema: str,
+    limit: int = BATCH_BYTES,
 ) -> DataFrame:
     """Apply a batch function to all rows; ``make`` builds it once in each task."""
 
     def run(batches):
         step = None
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, limit):
                 step = step or make()
                 yield step(part)
 
