@@ -36,7 +36,7 @@ DEPTH = 5
 #: First bytes of a word whose contexts reach into the word before, and how far.
 JOINT = 3
 #: Bytes of text in a block, about, and blocks whose words one shard counts.
-BLOCK_BYTES, BLOCKS_PER_SHARD = 8 << 20, 8
+BLOCK_BYTES, BLOCKS_PER_SHARD = 6 << 20, 10
 SPACE, END = 32, 10
 LN10 = np.log(10)
 
