@@ -165,7 +165,7 @@ def fit_toxicity(
     """Learn from at most ``max_per_class`` labelled documents of each class, picked by hashed id.
 
     A document with several labels counts once, as toxic if any label says so.
-    Half of the picked rows (by the hash) teach the dictionaries, all of them the weights.
+    The same rows teach the dictionaries and the weights.
     """
     marked = (
         labels.where(F.col(id).isNotNull() & F.col(label).isNotNull())
