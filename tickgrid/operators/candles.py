@@ -79,13 +79,11 @@ def trade_condition(
 ):
     """The candle job's filters as one boolean column over ``symbol, ts, price``."""
     from tickgrid.functions.text import full_match, strip_quotes
-    from tickgrid.functions.timefmt import minute_of_day, parse_hhmm, parse_yyyymmdd
+    from tickgrid.functions.timefmt import minute_of_day, parse_hhmm
 
     cond = F.col("price").isNotNull()
     if date_from is not None or date_to is not None:
-        lo = parse_yyyymmdd(date_from or "00010101", "date_from")
-        hi = parse_yyyymmdd(date_to or "99991231", "date_to")
-        cond = cond & (F.col("ts") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("ts") < F.lit(hi).cast("timestamp_ntz"))
+        cond = cond & T.in_dates(F.col("ts"), date_from, date_to)
     lo_t, hi_t = parse_hhmm(time_from, "time_from"), parse_hhmm(time_to, "time_to")
     if lo_t >= hi_t:
         cond = cond & F.lit(False)
@@ -112,7 +110,7 @@ def select_trades(
     """
     out = T.priced(trades)
     if date_from is not None or date_to is not None:
-        out = T.filter_dates(out, date_from or "00010101", date_to or "99991231")
+        out = T.filter_dates(out, date_from, date_to)
     out = T.filter_session(out, time_from, time_to)
     if securities is not None:
         out = T.filter_symbols(out, securities)

@@ -69,7 +69,7 @@ class EigenResult:
 
 
 def top_eigenpair(
-    x: Matrix, block: int = 4, tol: float = 1e-11, max_passes: int = 300
+    x: Matrix, block: int = 4, tol: float = 1e-9, max_passes: int = 10_000
 ) -> EigenResult:
     """Largest eigenvalue of ``X^T X`` and its unit eigenvector.
 
@@ -77,7 +77,9 @@ def top_eigenpair(
     ``X^T X`` to the block and re-orthonormalises it from the ``k x k`` Gram
     matrix of the result. The top direction converges at the rate of
     ``lambda_{k+1} / lambda_1``. The eigenvector's sign makes its entry sum
-    positive.
+    positive. The loop ends when the residual ``|X^T X v - lambda v|`` is at
+    most ``tol * lambda``; if ``max_passes`` do not reach that, it raises
+    ArithmeticError.
     """
     n = x.n_cols
     k = max(1, min(block, n))
@@ -91,21 +93,22 @@ def top_eigenpair(
         spark.range(n).select(F.col("id").alias("j"), *[_uniform(F.col("id"), c + 1).alias(c_) for c, c_ in enumerate(cols)])
     )
     v = _orthonormal(v, cols)
-    prev = None
     passes = 0
-    lam = 0.0
-    while passes < max_passes:
+    while True:
+        if passes == max_passes:
+            raise ArithmeticError(f"no eigenvector within {tol} after {passes} passes")
         passes += 1
         w = materialize(_dense(x, _gram_apply(x, v, cols), cols))
+        pair = w.select("j", F.col(cols[0]).alias("g")).join(v.select("j", F.col(cols[0]).alias("v")), "j")
+        lam = float(pair.agg(F.sum(F.col("g") * F.col("v"))).first()[0] or 0.0)
+        off = F.col("g") - F.lit(lam) * F.col("v")
+        if float(pair.agg(F.sum(off * off)).first()[0] or 0.0) <= (tol * lam) ** 2:
+            break
         g = _gram(w, cols)
         s, u = np.linalg.eigh(g)
         order = np.argsort(s)[::-1]
         s, u = s[order], u[:, order]
-        lam = float(np.sqrt(max(s[0], 0.0)))
         v = _combine(w, cols, u, s)
-        if prev is not None and abs(lam - prev) <= tol * max(lam, 1e-300):
-            break
-        prev = lam
     top = v.select("j", F.col(cols[0]).alias("v"))
     total = top.agg(F.sum("v")).first()[0] or 0.0
     if total < 0:
@@ -168,7 +171,8 @@ def ridge_least_squares(
     eigenvalue of the system is at least ``ridge``, so the error of ``w`` is
     at most ``||r|| / ridge``; the loop stops once that bound is below
     ``rel_tol`` times the largest ``|w_j|``. ``y`` is the first column of
-    ``Y``; rows without a label count as 0.
+    ``Y``; rows without a label count as 0. Raises ArithmeticError if
+    ``max_passes`` do not reach the bound.
     """
     if ridge <= 0:
         raise ValueError("ridge must be positive")
@@ -186,7 +190,7 @@ def ridge_least_squares(
     )
     passes = 0
     gamma_old = alpha_old = None
-    while passes < max_passes:
+    while True:
         ar = _gram_apply(x, st.select("j", "r"), ["r"]).select("j", F.col("r").alias("ar"))
         cur = materialize(
             st.join(ar, "j", "left").withColumn(
@@ -203,6 +207,8 @@ def ridge_least_squares(
         if gamma == 0.0 or delta <= 0.0:
             st = cur
             break
+        if passes == max_passes:
+            raise ArithmeticError(f"no minimum within {rel_tol} after {passes} passes")
         passes += 1
         if gamma_old is None:
             beta, alpha = 0.0, gamma / delta

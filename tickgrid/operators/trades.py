@@ -7,7 +7,7 @@ so Catalyst pushes the date range into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickgrid.functions.text import full_match, strip_quotes
@@ -60,15 +60,22 @@ def filter_symbols(trades: DataFrame, securities: str = DEFAULT_SECURITIES, col:
 
 def filter_dates(
     trades: DataFrame,
-    date_from: str = DEFAULT_DATE_FROM,
-    date_to: str = DEFAULT_DATE_TO,
+    date_from: str | None = DEFAULT_DATE_FROM,
+    date_to: str | None = DEFAULT_DATE_TO,
     col: str = "ts",
 ) -> DataFrame:
-    """Keep ``date_from <= date(ts) < date_to`` (``yyyyMMdd`` bounds)."""
-    lo = parse_yyyymmdd(date_from, "date_from")
-    hi = parse_yyyymmdd(date_to, "date_to")
-    c = F.col(col)
-    return trades.where((c >= F.lit(lo).cast("timestamp_ntz")) & (c < F.lit(hi).cast("timestamp_ntz")))
+    """Keep ``date_from <= date(ts) < date_to`` (``yyyyMMdd`` bounds; None leaves a side open)."""
+    return trades.where(in_dates(F.col(col), date_from, date_to))
+
+
+def in_dates(ts: Column, date_from: str | None, date_to: str | None) -> Column:
+    """The condition of :func:`filter_dates`."""
+    cond = ts.isNotNull()
+    if date_from is not None:
+        cond = cond & (ts >= F.lit(parse_yyyymmdd(date_from, "date_from")).cast("timestamp_ntz"))
+    if date_to is not None:
+        cond = cond & (ts < F.lit(parse_yyyymmdd(date_to, "date_to")).cast("timestamp_ntz"))
+    return cond
 
 
 def filter_session(
@@ -128,14 +135,6 @@ def late_report(ticks: DataFrame, width_ms: int = 300000) -> DataFrame:
     )
 
 
-def _nulls_last(c: str) -> list:
-    return [F.col(c).isNull(), F.col(c)]
-
-
-def _nulls_first(c: str) -> list:
-    return [F.col(c).isNotNull(), F.col(c)]
-
-
 def first_delivery(ticks: DataFrame, key: str = "deal_id") -> DataFrame:
     """One row per deal: the earliest delivery.
 
@@ -160,9 +159,11 @@ def _pick(ticks: DataFrame, key: str, latest: bool) -> DataFrame:
     cols = ticks.columns
     lead = ["arrived", "source_file"]
     rest = [c for c in cols if c not in lead and c != key]
-    parts = []
-    for c in lead + rest:
-        parts += _nulls_first(c) if latest else _nulls_last(c)
+    # A null is greater than any value: last for the least row, first for the
+    # greatest. Only a missing arrival time never makes a row the latest.
+    parts = [F.col("arrived").isNotNull() if latest else F.col("arrived").isNull(), F.col("arrived")]
+    for c in ["source_file", *rest]:
+        parts += [F.col(c).isNull(), F.col(c)]
     names = [f"__k{n}" for n in range(len(parts))]
     sort_key = F.struct(*[p.alias(n) for p, n in zip(parts, names)], F.struct(*[F.col(c) for c in cols]).alias("__row"))
     agg = F.max(sort_key) if latest else F.min(sort_key)

@@ -173,3 +173,15 @@ def mtx_least_squares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ridge-regularised weights fitting X w to the labels Y."""
     res = L.ridge_least_squares(matrix(spark, tables_dir, "X"), matrix(spark, tables_dir, "Y"), ridge=1.0)
     return res.weights.select("j", "w")
+
+
+def mtx_least_squares_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the ridge fit of X w to Y ended: its objective value and number of passes."""
+    res = L.ridge_least_squares(matrix(spark, tables_dir, "X"), matrix(spark, tables_dir, "Y"), ridge=1.0)
+    return spark.createDataFrame([(res.objective, res.passes)], "objective double, passes bigint")
+
+
+def mtx_unknown_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored entries whose tag names neither the left nor the right operand."""
+    tag = F.coalesce("tag", F.lit(""))
+    return load(spark, tables_dir, "mtx_cells").where(~tag.isin(*TAGS[:2])).select("mtx", "tag", "i", "j", "value")

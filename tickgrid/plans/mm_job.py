@@ -88,13 +88,18 @@ def run_mm_job(
     lines. Pass 1 computes the product cells (blocked over tiles when
     ``groups > 1``) and checkpoints them; pass 2 formats and writes them.
     ``output/quarantine`` receives the bad lines. ``stop_after`` ("pass1" or
-    "pass2") stops the run there, to exercise restarts.
+    "pass2") stops the run there, to exercise restarts. ``size`` is written
+    last and marks a finished product; files that a killed run left without it
+    are never mixed with new ones or deleted: the job raises FileExistsError.
     """
     if not validate_float_format(float_format):
         raise ValueError(f"not one floating-point conversion: {float_format!r}")
     root = output.rstrip("/")
     if hadoop_fs.exists(spark, f"{root}/size"):
         raise FileExistsError(f"{root} already holds a finished product")
+    for part in ("data", "quarantine"):
+        if hadoop_fs.exists(spark, f"{root}/{part}"):
+            raise FileExistsError(f"{root}/{part} is left from an unfinished run; remove it or choose another folder")
     lines = _dir_lines(spark, source, [left, right])
     a, b, bad = operands(lines, left, right, tags)
     if groups > 1:
@@ -145,6 +150,13 @@ def mtx_text_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MT.scan_entries(_store_lines(spark, tables_dir))
 
 
+def mtx_text_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entry lines that give no entry, with the first failing check: fields, index or value."""
+    checks = {"field_count": "fields", "row": "index", "col": "index", "value": "value"}
+    named = F.create_map([F.lit(x) for pair in checks.items() for x in pair])
+    return MT.bad_entries(_store_lines(spark, tables_dir)).withColumn("reason", named[F.col("reason")])
+
+
 def mtx_shape_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared shape of every matrix directory with a size file."""
     return MT.read_shapes(_store_lines(spark, tables_dir))
