@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Texts handled at once by a task, in bytes (one longer text is a batch of its own).
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 11 << 20
 
 
 def in_fold(key: Column, folds: int, fold: int) -> Column:
@@ -60,6 +60,7 @@ def map_texts(
             for part in slices(batch, text, limit):
                 step = step or make()
                 yield step(part)
+                pa.default_memory_pool().release_unused()  # a worker stays, and so would its memory
 
     return df.mapInArrow(run, schema)
 
