@@ -121,12 +121,15 @@ def link_bucket(rows: pa.Table) -> pa.Table:
     """Links from each set of a bucket to the first one of its component, by sketches."""
     ids = rows["set"].to_numpy()
     sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint32).reshape(-1, BINS)
-    equal, filled = np.zeros((len(ids), len(ids)), np.int16), np.zeros((len(ids), len(ids)), np.int16)
-    for k in range(BINS):
-        x = sketches[:, k]
-        equal += (x[:, None] == x[None, :]) & (x > 0)[:, None]
-        filled += (x > 0)[:, None] | (x > 0)[None, :]
-    first = components(equal >= ALIKE * filled)
+    filled = (sketches > 0).astype(np.float32)
+    sizes = filled.sum(axis=1)
+    either = sizes[:, None] + sizes[None, :] - filled @ filled.T
+    equal = np.zeros_like(either)
+    step = max(1, (1 << 21) // sketches.size)
+    for k in range(0, len(ids), step):
+        same = sketches[k : k + step, None] == sketches[None]
+        equal[k : k + step] = np.count_nonzero(same & (sketches > 0)[None], axis=2)
+    first = components(equal >= ALIKE * either)
     moved = first != np.arange(len(ids))
     return pa.table({"member": ids[moved], "center": ids[first[moved]]})
 
