@@ -36,3 +36,19 @@ def test_store_merges_are_idempotent_and_resume(spark, scratch):
     drop_two = lambda old, new: old.where(F.col("k") != 2).unionByName(new.where(F.lit(False)))
     store.merge("3", spark.createDataFrame([(2, 0)], schema), drop_two)
     assert {r.k for r in store.read().collect()} == {1, 4, 5}
+
+
+def test_a_killed_merge_leaves_the_stored_rows_and_is_applied_again(spark, scratch):
+    make = lambda: KeyedStore(spark, f"{scratch}/s", T.StructType().add("k", "long"), ["k"], lambda: F.col("k") % 2)
+    add = lambda old, new: old.unionByName(new).distinct()
+    make().merge("a", spark.range(4).withColumnRenamed("id", "k"), add)
+    # What a merge leaves that was killed after its rows and before its state file was in place.
+    dead = make()
+    dead._commit = lambda batch, version: None
+    dead.merge("b", spark.createDataFrame([(5,)], "k long"), add)
+    (open(f"{scratch}/s/_batches/writing-1", "w")).close()
+    store = make()
+    assert not store.applied("b") and {r.k for r in store.read().collect()} == {0, 1, 2, 3}
+    for n in (5, 7, 9):
+        assert store.merge(f"b{n}", spark.createDataFrame([(n,)], "k long"), add)
+    assert {r.k for r in make().read().collect()} == {0, 1, 2, 3, 5, 7, 9}

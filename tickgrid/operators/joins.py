@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 # Largest row count a side may have to be sent whole to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
-# Buckets a hot key of a shuffled join is spread over.
-SALT_BUCKETS = 32
 
 
 def join_small(
@@ -41,15 +39,15 @@ def salted_join(
     how: str,
     spread: Column,
     big_rows: int | None = None,
-    buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
-    """Shuffled join on ``on`` that spreads hot keys of ``big`` over ``buckets`` tasks.
+    """Shuffled join on ``on`` that spreads hot keys of ``big`` over several tasks.
 
     A key is hot when it holds more than one partition's share of ``big``'s
     rows; fewer keys than there are partitions can be hot, so their list is
     small enough to broadcast. Rows of ``big`` with a hot key are split by a
-    hash of ``spread``; the ``small`` rows of that key are replicated once
-    per bucket. Other keys join as usual (bucket 0).
+    hash of ``spread`` into one bucket for each such share that the key holds;
+    the ``small`` rows of that key are replicated once per bucket. Other keys
+    join as usual (bucket 0).
     """
     spark = big.sparkSession
     n = big.count() if big_rows is None else big_rows
@@ -58,18 +56,17 @@ def salted_join(
     hot = F.broadcast(
         big.groupBy(on).agg(F.count(F.lit(1)).alias("__n"))
         .where(F.col("__n") > share)
-        .select(on, F.lit(True).alias("__hot"))
+        .select(on, F.ceil(F.col("__n") / share).cast("int").alias("__buckets"))
     )
+    buckets = F.coalesce("__buckets", F.lit(1))
     salted_big = big.join(hot, on, "left").withColumn(
-        "__salt",
-        F.when(F.col("__hot"), F.pmod(F.xxhash64(spread), F.lit(buckets))).otherwise(F.lit(0)).cast("int"),
+        "__salt", F.pmod(F.xxhash64(spread), buckets).cast("int")
     )
     salted_small = small.join(hot, on, "left").withColumn(
-        "__salt",
-        F.explode(F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
+        "__salt", F.explode(F.sequence(F.lit(0), buckets - 1))
     )
     return (
-        salted_big.drop("__hot")
-        .join(salted_small.drop("__hot"), [on, "__salt"], how)
+        salted_big.drop("__buckets")
+        .join(salted_small.drop("__buckets"), [on, "__salt"], how)
         .drop("__salt")
     )

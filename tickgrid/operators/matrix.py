@@ -10,6 +10,7 @@ many inner indices is pre-summed before the shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -215,13 +216,12 @@ _TILE_PAIR = T.StructType(
 
 
 def _tile_kernel(side: int, dtype):
-    """Multiply every pair of tiles of an Arrow batch with one batched matmul."""
+    """Multiply pairs of tiles with batched matmuls of about 96 MiB of dense tiles."""
+    step = max(1, (1 << 22) // (side * side))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in (whole[at : at + step] for whole in batches for at in range(0, len(whole), step)):
             n = len(pdf)
-            if n == 0:
-                continue
             ta = np.zeros((n, side, side), dtype=dtype)
             tb = np.zeros((n, side, side), dtype=dtype)
             for tiles, (ri, ci, vi) in ((ta, ("ai", "ak", "ax")), (tb, ("bk", "bj", "by"))):
@@ -299,19 +299,14 @@ def _blocked(a: Matrix, b: Matrix, side: int, dtype) -> DataFrame:
             F.collect_list("value").alias("by"),
         )
     )
-    pairs = ta.join(tb, "K").select("I", "J", "ai", "ak", "ax", "bk", "bj", "by")
+    if b.n_rows * b.n_cols <= BROADCAST_MAX_CELLS:
+        joined = ta.join(F.broadcast(tb), "K")
+    else:
+        tiles = math.ceil(a.n_rows / side) * math.ceil(a.n_cols / side)
+        joined = salted_join(ta, tb, "K", "inner", F.col("I"), big_rows=tiles)
+    pairs = joined.select("I", "J", "ai", "ak", "ax", "bk", "bj", "by")
     partial = pairs.mapInPandas(_tile_kernel(side, dtype), CELL_SCHEMA)
-    summed = partial.groupBy("i", "j").agg(F.sum("value").alias("value"))
-    spark = a.cells.sparkSession
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(key)
-    # A batch of tile pairs becomes 3 * side**2 numbers per row in the
-    # kernel; keep each batch's dense tiles around 96 MiB.
-    spark.conf.set(key, str(max(1, min(10000, (1 << 22) // (side * side)))))
-    try:
-        return materialize(summed)
-    finally:
-        spark.conf.set(key, before)
+    return materialize(partial.groupBy("i", "j").agg(F.sum("value").alias("value")))
 
 
 def chain(factors: Sequence[Matrix], eps: float = EPS) -> Matrix:

@@ -54,8 +54,8 @@ def materialize(df: DataFrame) -> DataFrame:
 def write_once(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder (one run of its plan) and read it back.
 
-    For a streaming micro-batch, whose plan must run exactly once and which
-    cannot be cached.
+    For plans that must run exactly once, such as a streaming micro-batch or a
+    scan whose rows are numbered.
     """
     path = work_path(df.sparkSession, "batch")
     df.write.parquet(path)

@@ -67,11 +67,57 @@ def stream_candles(
     return store
 
 
-_LATE_SCHEMA = T.StructType(
-    [T.StructField("epoch", T.LongType()), T.StructField("kind", T.StringType()), T.StructField("n", T.LongType())]
+_COUNT_SCHEMA = T.StructType(
+    [T.StructField("batch_date", T.DateType()), T.StructField("n_counted", T.LongType()),
+     T.StructField("n_late", T.LongType())]
 )
 
 
+def stream_late_counts(
+    spark: SparkSession,
+    source: str,
+    schema: T.StructType,
+    checkpoint: str,
+    store_path: str,
+    width_ms: int = 300000,
+    lateness_ms: int = 600000,
+    securities: str = ".*",
+    time_from: str = "1000",
+    time_to: str = "2300",
+    files_per_batch: int = 1,
+    stop_after_batches: int | None = None,
+) -> KeyedStore:
+    """Counted and late trades of each arrival date, kept current as files arrive.
+
+    A trade is late if it arrived ``lateness_ms`` after its candle's end or
+    later. That depends on the record alone, so it is counted before any
+    aggregation and no watermark can hide it. Records without a trade or of a
+    date without trades count as 0; those without an arrival time are left out.
+    """
+    records = trade_stream(spark, source, schema, files_per_batch)
+    trades = TR.assign_candle(records.select("symbol", F.col("moment").alias("ts"), "price", "arrived"), width_ms)
+    trade = F.coalesce(C.trade_condition(securities, None, None, time_from, time_to), F.lit(False))
+    late = F.col("arrived") >= F.timestamp_add("MILLISECOND", F.lit(width_ms + lateness_ms), F.col("moment"))
+    marked = trades.where("arrived IS NOT NULL").select(
+        F.to_date("arrived").alias("batch_date"),
+        (trade & ~late).cast("long").alias("n_counted"),
+        (trade & late).cast("long").alias("n_late"),
+    )
+    store = KeyedStore(
+        spark, store_path, _COUNT_SCHEMA, ["batch_date"], lambda: F.floor(F.unix_date("batch_date") / 64)
+    )
+
+    def total(df: DataFrame) -> DataFrame:
+        sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_counted", "n_late")]
+        return df.groupBy("batch_date").agg(*sums)
+
+    def sink(df: DataFrame, epoch: int) -> None:
+        store.merge(f"{epoch:010d}", total(df), lambda old, new: total(old.unionByName(new)))
+
+    run_available(marked, sink, checkpoint, "append", stop_after_batches)
+    return store
+
+
 def stream_closed_candles(
     spark: SparkSession,
     source: str,
@@ -95,9 +141,8 @@ def stream_closed_candles(
     behind the watermark, while a candle's state is dropped once every
     record that could still count for it has been seen.
 
-    Returns the candle store and a store of late-record counts per
-    micro-batch (late trades that reached a candle's state, and records
-    dropped by the watermark).
+    Returns the candle store and the store of :func:`stream_late_counts`, which
+    reads the same files with its own progress.
     """
     records = trade_stream(spark, source, schema, files_per_batch)
     trades = records.select("symbol", F.col("moment").alias("ts"), "price", "deal_id", "arrived")
@@ -115,7 +160,6 @@ def stream_closed_candles(
     # trades must still move event time forward.
     trade = C.trade_condition(securities, None, None, time_from, time_to)
     ok = trade & F.col("on_time")
-    late_trade = trade & ~F.col("on_time")
     marked = b.withWatermark("close_at", f"{delay} milliseconds")
     agg = (
         marked.groupBy("symbol", "moment", "close_at")
@@ -124,37 +168,20 @@ def stream_closed_candles(
             F.max(F.when(ok, k)).alias("close_key"),
             F.max(F.when(ok, F.col("price"))).alias("high"),
             F.min(F.when(ok, F.col("price"))).alias("low"),
-            F.sum(F.when(late_trade, 1).otherwise(0)).cast("long").alias("n_late"),
         )
     )
     store = candle_store(spark, store_path)
-    late = KeyedStore(spark, f"{store_path}-late", _LATE_SCHEMA, ["epoch", "kind"], lambda: F.lit(0))
 
     def sink(df: DataFrame, epoch: int) -> None:
-        closed = df.select(*C.PARTIAL_COLUMNS, "n_late")
-        counted = closed.where(F.col("open_key").isNotNull()).select(*C.PARTIAL_COLUMNS)
+        counted = df.where(F.col("open_key").isNotNull()).select(*C.PARTIAL_COLUMNS)
         store.merge(f"{epoch:010d}", counted, merge_candles)
-        n = closed.agg(F.sum("n_late")).first()[0] or 0
-        late.merge(
-            f"{epoch:010d}",
-            spark.createDataFrame([(epoch, "in_state", int(n))], _LATE_SCHEMA),
-            lambda old, new: old.unionByName(new),
-        )
 
-    runs = [run_available(agg, sink, checkpoint, "append")]
+    run_available(agg, sink, checkpoint, "append")
     # A rerun on the same progress runs the batch with no new data that
     # emits candles closed by the last batch's watermark.
-    runs.append(run_available(agg, sink, checkpoint, "append"))
-    dropped = []
-    for p in [p for q in runs for p in q.recentProgress]:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
-            n = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            dropped.append((int(p["batchId"] if isinstance(p, dict) else p.batchId), int(n or 0)))
-    if dropped:
-        rows = [(e, "dropped", n) for e, n in dropped]
-        late.merge(
-            f"dropped-{runs[-1].runId}",
-            spark.createDataFrame(rows, _LATE_SCHEMA),
-            lambda old, new: old.unionByName(new),
-        )
+    run_available(agg, sink, checkpoint, "append")
+    late = stream_late_counts(
+        spark, source, schema, f"{checkpoint}-late", f"{store_path}-late", width_ms, lateness_ms,
+        securities, time_from, time_to, files_per_batch,
+    )
     return store, late
