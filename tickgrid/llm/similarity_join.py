@@ -106,7 +106,7 @@ def describe() -> object:
 
 
 def components(linked: np.ndarray) -> np.ndarray:
-    """For a matrix of links, the least member of each one's component."""
+    """For a matrix of links, the first member of each one's component."""
     label = np.arange(len(linked))
     linked = linked | np.eye(len(linked), dtype=bool)
     while True:
@@ -117,8 +117,19 @@ def components(linked: np.ndarray) -> np.ndarray:
         label = least
 
 
+def shuffled(rows: pa.Table) -> pa.Table:
+    """The rows in an order of their own for each group of sets.
+
+    Links lead to the first member of a component. In a fixed order a set that
+    meets many others would be that member everywhere, and a hot key.
+    """
+    ids = rows["set"].to_numpy().view(np.uint64)
+    return rows.take(pa.array(np.argsort(mixed(ids ^ mixed(np.bitwise_xor.reduce(ids))), kind="stable")))
+
+
 def link_bucket(rows: pa.Table) -> pa.Table:
     """Links from each set of a bucket to the first one of its component, by sketches."""
+    rows = shuffled(rows)
     ids = rows["set"].to_numpy()
     sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint32).reshape(-1, BINS)
     filled = (sketches > 0).astype(np.float32)
@@ -157,7 +168,7 @@ def intersections(sets: list[np.ndarray]) -> np.ndarray:
 def link_block(rows: pa.Table) -> pa.Table:
     """Exact links of two blocks of a cluster: for each set, the documents it is linked to and a member of its component."""
     _, once = np.unique(rows["set"].to_numpy(), return_index=True)  # repeated rows bring a set twice
-    rows = rows.take(pa.array(once))
+    rows = shuffled(rows.take(pa.array(once)))
     ids, side, copies = (rows[c].to_numpy() for c in ("set", "side", "copies"))
     sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"].to_pylist()]
     common = intersections(sets)
