@@ -26,12 +26,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickgrid.llm.texts import Words, code_points, map_texts
+from tickgrid.llm.texts import Words, code_points, map_texts, slices
 
 #: Labelled documents of each class that a fit reads at most.
 MAX_PER_CLASS = 3000
 #: Bytes of each dictionary; zstandard reads nearer content more cheaply.
 ORDINARY_BYTES, TOXIC_BYTES = 64 << 10, 16 << 10
+#: Bytes of text that a fit handles at once.
+FIT_BYTES = 2 << 20
 #: Shorter words hold too few letter triples to be told apart.
 MIN_LETTERS = 4
 #: Inflected words share their first letters; stems of these lengths are learned too.
@@ -110,21 +112,22 @@ def features(texts: pa.Array, ordinary: zstandard.ZstdCompressor, toxic: zstanda
     return np.stack([np.ones(len(texts)), *map(np.log1p, columns)], axis=1)
 
 
-def contexts(texts: pa.Array) -> Counter:
+def contexts(rows: pa.RecordBatch) -> Counter:
     """How many different words each window, or window's first letters, follow; copies of one text add nothing."""
-    words = Words(texts)
-    coded = windows(words.distinct).dictionary_encode()
-    shown = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-    if not len(shown):
-        return Counter()
-    seen = shown[words.codes]
-    first = np.r_[True, words.owner[1:] != words.owner[:-1]]
-    before = np.where(first, -1, np.roll(seen, 1))
-    pairs = np.unique(seen * (len(shown) + 1) + before + 1)
-    found = np.bincount(pairs // (len(shown) + 1), minlength=len(coded.dictionary))
+    places: dict[str, int] = {}
+    pairs = [np.zeros(0, np.int64)]  # a window's place and, in the lower half, that of the one before it (0: none)
+    for part in slices(rows, "_text", FIT_BYTES):
+        words = Words(part.column("_text"))
+        found = windows(words.distinct).to_pylist()
+        shown = np.array([places.setdefault(w, len(places) + 1) for w in found], np.int64)
+        if len(shown):
+            seen = shown[words.codes]
+            first = np.r_[True, words.owner[1:] != words.owner[:-1]]
+            pairs.append(np.unique(seen << 32 | np.where(first, 0, np.roll(seen, 1))))
+    counts = np.bincount(np.unique(np.concatenate(pairs)) >> 32, minlength=len(places) + 1)[1:]
     out: Counter = Counter()
-    for word, n in zip(coded.dictionary.to_pylist(), found.tolist(), strict=True):
-        for letters in {word, *(word[:k] for k in STEMS)}:
+    for word, n in zip(places, counts.tolist(), strict=True):
+        for letters in dict.fromkeys((word, *(word[:k] for k in STEMS))):  # ordered, so that every fit is the same
             out[letters] += n
     return out
 
@@ -179,19 +182,22 @@ def fit_toxicity(
         .join(F.broadcast(picked[0].unionByName(picked[1])), id)  # at most 2 * max_per_class small rows
         .groupBy(id).agg(F.first(text).alias("_text"), F.first("_label").alias("_label"))
         .select("_text", "_label", F.xxhash64(F.lit(7), id).alias("_order"))
-        .toArrow().sort_by("_order")
+        .toArrow().sort_by("_order").combine_chunks()
     )
     y = rows["_label"].to_numpy().astype(float)
-    texts = rows["_text"].combine_chunks()
     if not len(y) or y.min() == y.max():
         return ToxicityModel(b"", b"", None, float(y.mean()) if len(y) else 0.0)
+    texts = rows.to_batches()[0]
     ordinary, toxic = (contexts(texts.filter(pa.array(y == k))) for k in (0, 1))
     common = [w for w, _ in ordinary.most_common(ORDINARY_BYTES // 4 // MIN_LETTERS) if len(w) >= MIN_LETTERS]
     model = ToxicityModel(content(common[::-1], ORDINARY_BYTES), content(marks(toxic, ordinary), TOXIC_BYTES), None, 0.0)
     if model.toxic:
-        model.weights = logistic(features(texts, compressor(model.ordinary), compressor(model.toxic)), y)
+        tools = compressor(model.ordinary), compressor(model.toxic)
+        parts = [features(part.column("_text"), *tools) for part in slices(texts, "_text", FIT_BYTES)]
+        model.weights = logistic(np.concatenate(parts), y)
     else:
         model.prior = float(y.mean())
+    pa.default_memory_pool().release_unused()
     return model
 
 
