@@ -132,6 +132,22 @@ def test_later_passages_go_and_first_ones_stay(spark):
     assert got == {0: texts[0], 1: "other\nlast", 2: texts[2], 3: "same\nsame\nsame\n"}
 
 
+def test_one_document_of_each_group_stays(spark):
+    a, b, c = (prose(k, 80) for k in range(3))
+    rows = [(5, a), (3, a + " end"), (5, b), (7, c), (7, c), (None, c), (8, None), (9, "")]
+    got = similarity_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in got} == {(3, a + " end"), (5, b), (None, c), (8, None), (9, "")}
+
+
+def test_columns_with_the_names_of_helpers_pass_through(spark):
+    text = "one\ntwo\nthree\nmail ann.3@mail.example"  # made up for this test
+    rows = [(1, text, 7, 8, 9), (2, text, 7, 8, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key1 int, covered int, _found int")
+    for got in (line_dedup.remove_repeated_lines(docs), pseudonyms.pseudonymise(docs, "k"), similarity_join.keep_one_of_each(docs)):
+        assert got.columns == docs.columns
+        assert {tuple(r)[2:] for r in got.collect()} == {(7, 8, 9)}
+
+
 def test_pseudonyms_keep_form_and_links(spark):
     # Values made up for this test; the second card number has a wrong check digit.
     values = "4539578763621486 4539578763621487 10.20.30.40 300.1.1.1 2021-02-28 2021-02-30 +1 (625) 555-7196 ann.3@mail.example"

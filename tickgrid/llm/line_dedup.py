@@ -77,17 +77,16 @@ def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text
         .select(*KEY, F.explode(F.when(begin <= F.col("last"), F.sequence(begin, F.col("last")))).alias("at"))
         for p in parts
     ]
-    covered = later[0].unionByName(later[1]).groupBy(*KEY).agg(F.collect_set("at").alias("_covered"))
-    keyed = docs.withColumns(dict(zip(KEY, row_key(id, text), strict=True)))
-    split = lines(F.col(text))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_covered"))
+    covered = later[0].unionByName(later[1]).groupBy(*KEY).agg(F.collect_set("at").alias("covered"))
+    keyed = docs.select(F.struct("*").alias("doc"), *row_key(id, text))
+    held = {c: F.col("doc").getField(c) for c in docs.columns}
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("covered"))
+    left = (
+        F.when(F.col("covered").isNull(), held[text])
+        .otherwise(F.array_join(F.transform(kept, lambda i: F.col("lines")[i]), "\n"))
+    )
     return (
         keyed.join(covered, KEY, "left")
-        .withColumn("_lines", F.when(F.col("_covered").isNotNull(), split))
-        .withColumn(
-            text,
-            F.when(F.col("_covered").isNull(), F.col(text))
-            .otherwise(F.array_join(F.transform(kept, lambda i: F.col("_lines")[i]), "\n")),
-        )
-        .select(*docs.columns)
+        .withColumn("lines", F.when(F.col("covered").isNotNull(), lines(held[text])))
+        .select(*[x.alias(c) for c, x in (held | {text: left}).items()])
     )

@@ -157,15 +157,18 @@ def pseudonym(value: Column, key: str) -> Column:
 
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with every checked value in ``text`` replaced by its pseudonym under ``key``."""
+    held = "_found"
+    while held in docs.columns:
+        held += "_"
     found = F.regexp_extract_all(F.col(text), F.lit(PATTERN), F.lit(0))
     suspect = F.col(text).rlike("[0-9@]")
-    cut = docs.withColumn("_found", F.when(suspect, found))
+    cut = docs.withColumn(held, F.when(suspect, found))
     between = F.split(F.col(text), PATTERN, -1)
     changed = F.array_join(
         F.zip_with(
-            between, F.transform("_found", lambda v: pseudonym(v, key)),
+            between, F.transform(held, lambda v: pseudonym(v, key)),
             lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))),
         ),
         "",
     )
-    return cut.withColumn(text, F.when(F.size("_found") > 0, changed).otherwise(F.col(text))).select(*docs.columns)
+    return cut.withColumn(text, F.when(F.size(held) > 0, changed).otherwise(F.col(text))).select(*docs.columns)

@@ -278,9 +278,12 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
 
 
 def keep_one_of_each(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that name their class of near duplicates: the least id of each.
+    """One document of each class of near duplicates: that with the least id, a missing one being the least.
 
-    Rows without an id are kept.
+    Rows with equal id and text are one document and stay or go together; rows
+    that share only their id are different documents.
     """
-    found = near_duplicates(docs, id, text).where(F.col(id) != F.col("class_id")).select(id).distinct()
-    return docs.join(found, id, "left_anti").select(*docs.columns)
+    key = F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("text"))
+    keyed = docs.select(F.struct("*").alias("doc"), key.alias("key"), F.col(text).alias("text"))
+    found = near_duplicates(keyed, "key", "text").where("key != class_id").select("key").distinct()
+    return keyed.join(found, "key", "left_anti").select("doc.*")
