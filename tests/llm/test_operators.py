@@ -203,3 +203,21 @@ def test_languages_and_toxicity_are_learned(spark):
     labels = df.where("doc_id < 180").select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
     for r in toxicity.score_toxicity(df, toxicity.fit_toxicity(df, labels)).where("doc_id >= 180").collect():
         assert (r.score >= toxicity.TOXIC_FROM) == (r.doc_id % 3 == 0)
+
+
+def test_toxicity_scores_follow_the_shares_of_all_labels(spark):
+    # A made-up insult marks half of the toxic texts; the others look like ordinary ones.
+    toxic = [k % 10 == 0 for k in range(1200)]
+    texts = []
+    for k, x in enumerate(toxic):
+        words = prose(k, 60).split()
+        if k % 20 == 0:
+            for at in (7, 23, 41):
+                words[at] = "zwirbel"
+        texts.append(" ".join(words))
+    df = table(spark, texts)
+    labels = spark.createDataFrame([(k, int(x)) for k, x in enumerate(toxic)], "doc_id long, toxic int")
+    for most in (3000, 100):  # all labels, and as many of either class
+        model = toxicity.fit_toxicity(df, labels, max_per_class=most)
+        assert model.weights is not None
+        assert abs(toxicity.score_toxicity(df, model).agg(F.avg("score")).first()[0] - 0.1) < 0.02

@@ -151,13 +151,13 @@ def content(words: list[str], limit: int) -> bytes:
     return wide_codes(pa.array(words, pa.string()))[0][-limit:]
 
 
-def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, passes: int = 30) -> np.ndarray:
-    """Ridge logistic regression by Newton steps."""
+def logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray, ridge: float = 0.1, passes: int = 30) -> np.ndarray:
+    """Ridge logistic regression by Newton steps; each row stands for ``counts`` rows."""
     w = np.zeros(x.shape[1])
     for _ in range(passes):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        hessian = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + ridge * np.eye(len(w))
-        w += np.linalg.solve(hessian, x.T @ (y - p) - ridge * w)
+        hessian = (x * (counts * (p * (1 - p) + 1e-9))[:, None]).T @ x + ridge * np.eye(len(w))
+        w += np.linalg.solve(hessian, x.T @ (counts * (y - p)) - ridge * w)
     return w
 
 
@@ -168,12 +168,15 @@ def fit_toxicity(
     """Learn from at most ``max_per_class`` labelled documents of each class, picked by hashed id.
 
     A document with several labels counts once, as toxic if any label says so.
-    The same rows teach the dictionaries and the weights.
+    The same rows teach the dictionaries and the weights. In the weights, a row
+    stands for its part of all labelled documents of its class, so that scores
+    follow the classes' true shares however many labels there are.
     """
     marked = (
         labels.where(F.col(id).isNotNull() & F.col(label).isNotNull())
         .groupBy(id).agg(F.max(F.col(label).cast("int")).alias("_label"))
     )
+    labelled = {r["_label"]: r["count"] for r in marked.where("_label in (0, 1)").groupBy("_label").count().collect()}
     picked = [
         marked.where(F.col("_label") == k).orderBy(F.xxhash64(id), id).limit(max_per_class) for k in (0, 1)
     ]
@@ -187,6 +190,8 @@ def fit_toxicity(
     y = rows["_label"].to_numpy().astype(float)
     if not len(y) or y.min() == y.max():
         return ToxicityModel(b"", b"", None, float(y.mean()) if len(y) else 0.0)
+    stands_for = [max(1.0, labelled[k] / max_per_class) for k in (0, 1)]
+    counts = np.where(y == 1, stands_for[1], stands_for[0])
     texts = rows.to_batches()[0]
     ordinary, toxic = (contexts(texts.filter(pa.array(y == k))) for k in (0, 1))
     common = [w for w, _ in ordinary.most_common(ORDINARY_BYTES // 4 // MIN_LETTERS) if len(w) >= MIN_LETTERS]
@@ -194,9 +199,9 @@ def fit_toxicity(
     if model.toxic:
         tools = compressor(model.ordinary), compressor(model.toxic)
         parts = [features(part.column("_text"), *tools) for part in slices(texts, "_text", FIT_BYTES)]
-        model.weights = logistic(np.concatenate(parts), y)
+        model.weights = logistic(np.concatenate(parts), y, counts)
     else:
-        model.prior = float(y.mean())
+        model.prior = float(np.average(y, weights=counts))
     pa.default_memory_pool().release_unused()
     return model
 
