@@ -125,6 +125,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(classes[classes[a]] == classes[a] <= a for a in classes)
 
 
+def test_rows_without_an_id_are_linked(spark):
+    a, b = prose(1, 80), prose(2, 80)
+    rows = [(None, a), (None, a), (4, a + " end"), (None, b), (None, b + " end"), (6, prose(3, 80))]
+    got = similarity_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(tuple(r) for r in got) == {(None, 4, 2): 2, (4, 4, 2): 1, (None, None, 1): 2, (6, 6, 0): 1}
+
+
 def test_later_passages_go_and_first_ones_stay(spark):
     passage = "one\ntwo\nthree\nfour"
     texts = [f"start\n{passage}\nend", f"other\n{passage}\nlast", "one\ntwo\nelse", "same\n" * 6]

@@ -95,11 +95,11 @@ def describe() -> object:
         digests = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets]
         return pa.RecordBatch.from_arrays(
             [
-                batch.column("id"), pa.array(digests, pa.int64()),
+                batch.column("id"), batch.column("row"), pa.array(digests, pa.int64()),
                 pa.array([sketch(s).tobytes() if len(s) else None for s in sets], pa.binary()),
                 pa.array([paths(s) if len(s) else [] for s in sets], pa.list_(pa.int64())),
             ],
-            ["id", "set", "sketch", "paths"],
+            ["id", "row", "set", "sketch", "paths"],
         )
 
     return step
@@ -212,13 +212,15 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
 
     ``n_links`` is the number of other rows whose shingle sets have a Jaccard
     similarity of at least THRESHOLD with the row's own; rows connected by such
-    links form a class, named by its least id.
+    links form a class, named by its least id. Rows without an id are linked like
+    others; a class in which no row has an id has no name.
     """
     spark = docs.sparkSession
     kind = docs.schema[id].dataType.simpleString()
-    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    row = F.xxhash64(F.col(id), F.col(text))  # never null, unlike the id
+    texts = docs.select(F.col(id).alias("id"), row.alias("row"), F.col(text).alias("text"))
     path = work_path(spark, "shingle-sets")
-    map_texts(texts, "text", describe, f"id {kind}, set bigint, sketch binary, paths array<bigint>").write.parquet(path)
+    map_texts(texts, "text", describe, f"id {kind}, row bigint, set bigint, sketch binary, paths array<bigint>").write.parquet(path)
     described = spark.read.parquet(path)
     known = described.where(F.col("set").isNotNull())
 
@@ -231,12 +233,14 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     links = grouped_rows(members.join(sketches, "set"), "bucket", link_bucket, "member bigint, center bigint", 2)
     clusters = connect(links)
 
-    # Every set of a cluster once, from one of its documents, to all blocks it must meet.
+    # Every set of a cluster, from one of its documents, to all blocks it must meet.
     sizes = clusters.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    chosen = known.groupBy("set").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    chosen = known.groupBy("set").agg(
+        F.min("id").alias("id"), F.min("row").alias("row"), F.count(F.lit(1)).alias("copies")
+    )
     placed = (
         clusters.join(sizes, "root").join(chosen, F.col("node") == F.col("set"))
-        .select("id", "set", "copies", "root", "blocks", F.pmod(F.xxhash64("set"), F.col("blocks")).alias("side"))
+        .select("row", "set", "copies", "root", "blocks", F.pmod(F.xxhash64("set"), F.col("blocks")).alias("side"))
     )
 
     def shingled():
@@ -247,12 +251,14 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
             columns = [batch.column(c) for c in ("set", "copies", "root", "blocks", "side")]
             columns.append(pa.array([s.tobytes() for s in sets], pa.binary()))
             names = ["set", "copies", "root", "blocks", "side", "shingles"]
-            return pa.RecordBatch.from_arrays(columns, names).filter(same)
+            found = pa.RecordBatch.from_arrays(columns, names).filter(same)
+            _, once = np.unique(found.column("set").to_numpy(), return_index=True)  # rows with equal id and text
+            return found.take(pa.array(once))
 
         return step
 
     sets = map_texts(
-        texts.join(placed, "id"), "text", shingled,
+        texts.select("row", "text").join(placed, "row"), "text", shingled,
         "set bigint, copies bigint, root bigint, blocks bigint, side bigint, shingles binary",
     )
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
