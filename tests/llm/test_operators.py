@@ -146,6 +146,12 @@ def test_one_document_of_each_group_stays(spark):
     assert {tuple(r) for r in got} == {(3, a + " end"), (5, b), (None, c), (8, None), (9, "")}
 
 
+def test_one_of_equal_texts_without_words_stays(spark):
+    rows = [(1, "two words"), (2, ""), (3, ""), (4, ""), (5, "\n"), (6, "\n"), (7, None), (8, None)]
+    got = similarity_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in got) == [1, 2, 5, 7, 8]
+
+
 def test_columns_with_the_names_of_helpers_pass_through(spark):
     text = "one\ntwo\nthree\nmail ann.3@mail.example"  # made up for this test
     rows = [(1, text, 7, 8, 9), (2, text, 7, 8, 9)]

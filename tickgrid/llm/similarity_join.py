@@ -287,9 +287,13 @@ def keep_one_of_each(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     """One document of each class of near duplicates: that with the least id, a missing one being the least.
 
     Rows with equal id and text are one document and stay or go together; rows
-    that share only their id are different documents.
+    that share only their id are different documents. Equal texts without words,
+    such as empty ones, are copies of each other too; missing texts all stay.
     """
     key = F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("text"))
     keyed = docs.select(F.struct("*").alias("doc"), key.alias("key"), F.col(text).alias("text"))
     found = near_duplicates(keyed, "key", "text").where("key != class_id").select("key").distinct()
-    return keyed.join(found, "key", "left_anti").select("doc.*")
+    blank = keyed.where(~F.col("text").rlike(r"\S")).select("key", "text")
+    first = blank.groupBy("text").agg(F.min("key").alias("key"))
+    copies = blank.join(first, "key", "left_anti").select("key")
+    return keyed.join(found.unionByName(copies), "key", "left_anti").select("doc.*")
