@@ -17,9 +17,11 @@ from tickgrid.llm import (
     fingerprints,
     language_id,
     language_model,
+    lexical_search,
     line_dedup,
     packing,
     pseudonyms,
+    sharding,
     similarity_join,
     toxicity,
 )
@@ -147,3 +149,22 @@ def score_toxic_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return bpe.encoding_digests(table(spark, tables_dir, "documents"), vocabulary())
+
+
+def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    docs, items = (table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.top_documents(docs, items, 50)
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal size that keep equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.md5(text).alias("text_md5"),
+    )
+    sharded = sharding.with_slots(sharding.shard_evenly(docs, F.col("text_md5"), F.col("size"), 24), "doc_id", "text_md5")
+    return sharded.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
