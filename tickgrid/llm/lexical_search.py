@@ -227,10 +227,10 @@ def answer_block(docs: DataFrame, asked: pa.Table, k: int, id: str, text: str) -
     best = write_once(best.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)).withColumn(
         "hash", F.xxhash64("m", "bag")
     )
-    # k classes for each of a bounded number of items
-    chosen = F.broadcast(best.select(*key).distinct())
+    # Hashes of k classes for each of a bounded number of items; the last join compares the bags themselves.
+    hashes = F.broadcast(best.select("hash").distinct())
     by_id = Window.partitionBy(*key).orderBy(F.asc_nulls_last("id"))
-    members = rows.join(chosen, key).withColumn("nth", F.row_number().over(by_id)).where(F.col("nth") <= k)
+    members = rows.join(hashes, "hash", "left_semi").withColumn("nth", F.row_number().over(by_id)).where(F.col("nth") <= k)
     ranked = Window.partitionBy("item").orderBy(F.desc("score"), F.asc_nulls_last("id"))
     return (
         best.select("item", "score", *key).join(members, key)
