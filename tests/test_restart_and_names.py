@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import urllib.parse
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from tickgrid.operators import linalg as L
 from tickgrid.operators import matrix as M
 from tickgrid.operators import trades as T
 from tickgrid.plans.incremental import ProductMaintainer
+from tickgrid.plans import mm_job
 from tickgrid.plans.mm_job import run_mm_job
 from tickgrid.sources.candle_files import decode_symbol, encode_symbol, write_candles, write_candles_by_symbol
 
@@ -27,12 +29,13 @@ def test_a_null_wins_a_tie_for_the_latest_delivery_and_loses_one_for_the_first(s
 
 
 def test_every_symbol_round_trips_through_its_files(spark, scratch):
-    symbols = ["AB_C", "AB", "_X", ".Y", "Q/1", "A B"]
+    symbols = ["AB_C", "AB", "_X", ".Y", "Q/1", "A B", "", "%", "%25", "=", "__HIVE_DEFAULT_PARTITION__"]
     assert [decode_symbol(encode_symbol(s) + "_00000.csv") for s in symbols] == symbols
     rows = [(s, dt.datetime(2020, 1, 6, 10), 1.0, 1.0, 1.0, 1.0) for s in symbols]
     write_candles_by_symbol(spark.createDataFrame(rows, CANDLES), f"{scratch}/by", 2)
-    back = [r.value.split(",")[0] for r in spark.read.text(f"{scratch}/by").collect()]
-    assert sorted(back) == sorted(symbols)
+    back = spark.read.text(f"{scratch}/by").select("value", "_metadata.file_name").collect()
+    assert sorted(r.value.split(",")[0] for r in back) == sorted(symbols)
+    assert all(decode_symbol(urllib.parse.unquote(r.file_name)) == r.value.split(",")[0] for r in back)
 
 
 def test_few_candles_still_give_all_files(spark, scratch):
@@ -66,6 +69,23 @@ def test_unfinished_output_is_neither_mixed_with_new_files_nor_called_complete(s
     assert not os.path.exists(f"{scratch}/out/size")
 
 
+def test_a_rerun_after_a_killed_run_gives_the_whole_product(spark, scratch, monkeypatch):
+    lines = spark.createDataFrame([
+        ("store/G/size", 1, "2\t2"), ("store/H/size", 1, "2\t1"), ("store/G/data/a", 1, "A\t1\t0\t2.5"),
+        ("store/H/data/a", 1, "B 0 0 2"), ("store/H/data/a", 2, "B 0 0 ?"),
+    ], "file_path string, line_no long, line string")
+    with monkeypatch.context() as killed:
+        # A killed process neither publishes nor tidies up.
+        killed.setattr(mm_job.hadoop_fs, "remove_own", lambda *_: None)
+        with pytest.raises(mm_job.JobStopped):
+            run_mm_job(spark, lines, f"{scratch}/C", "G", "H", stop_after="pass2")
+    assert [f.startswith("_attempt-C-") for f in os.listdir(scratch)] == [True]
+    run_mm_job(spark, lines, f"{scratch}/C", "G", "H")
+    assert sorted(os.listdir(f"{scratch}/C")) == [".size.crc", "data", "quarantine", "size"]
+    assert [r.value for r in spark.read.text(f"{scratch}/C/data").collect()] == ["C\t1\t0\t5.000"]
+    assert spark.read.parquet(f"{scratch}/C/quarantine").count() == 1
+
+
 def test_solvers_raise_when_stopped_early_and_separate_close_eigenvalues(spark):
     x = np.diag([1.0, 0.98, 0.97, 0.96, 0.95, 0.5])
     m = M.Matrix(spark.createDataFrame([(k, k, float(x[k, k])) for k in range(6)], M.CELL_SCHEMA), 6, 6)

@@ -7,9 +7,17 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One printf conversion for a floating-point value, as java.util.Formatter
-# accepts it: flags, width, precision and one of f, e, E, g, G, a, A.
-_FLOAT_FORMAT = re.compile(r"^[^%]*(?:%%[^%]*)*%[-#+ 0,(]*\d*(?:\.\d+)?[feEgGaA](?:[^%]|%%)*$")
+_FLAGS = r"[-#+ 0,(]*"
+_WIDTH = r"[0-9]{0,6}(\.[0-9]{1,6})?"
+# Text with one printf conversion of a floating-point value, as java.util.Formatter
+# accepts it. No flag comes twice, "-" and "0" need a width and exclude one another,
+# as do "+" and the blank, and some conversions take fewer flags.
+FLOAT_FORMAT = (
+    r"^([^%]|%%)*%"
+    rf"(?!{_FLAGS}([-#+ 0,(]){_FLAGS}\2)(?!{_FLAGS}[-0]{_FLAGS}[.a-zA-Z])(?!{_FLAGS}(-{_FLAGS}0|0{_FLAGS}-))"
+    rf"(?!{_FLAGS}(\+{_FLAGS} | {_FLAGS}\+))"
+    rf"({_FLAGS}{_WIDTH}f|[-#+ 0(]*{_WIDTH}[eE]|[-+ 0,(]*{_WIDTH}[gG]|[-#+ 0]*{_WIDTH}[aA])([^%]|%%)*$"
+)
 
 
 def strip_quotes(pattern: str) -> str:
@@ -29,7 +37,7 @@ def full_match(col: Column, pattern: str) -> Column:
 
 def validate_float_format(fmt: str) -> bool:
     """True when ``fmt`` holds exactly one floating-point conversion."""
-    return bool(_FLOAT_FORMAT.match(fmt or ""))
+    return bool(re.match(FLOAT_FORMAT, fmt or ""))
 
 
 def format_number(col: Column, fmt: str) -> Column:

@@ -130,7 +130,7 @@ def _check_inner(a: Matrix, b: Matrix) -> None:
         )
 
 
-def _join_inner(left: DataFrame, right: DataFrame, max_cells: int) -> DataFrame:
+def join_inner(left: DataFrame, right: DataFrame, max_cells: int) -> DataFrame:
     """Join ``(i, k, x)`` with ``(k, j, y)`` on ``k``, broadcasting a proven-small side.
 
     Beyond the broadcast bound both sides are shuffled, with hot inner
@@ -168,7 +168,7 @@ def multiply(
     _check_inner(a, b)
     left = a.cells.select("i", F.col("j").alias("k"), F.col("value").alias("x"))
     right = b.cells.select(F.col("i").alias("k"), "j", F.col("value").alias("y"))
-    joined = _join_inner(left, right, max_broadcast)
+    joined = join_inner(left, right, max_broadcast)
     summed = joined.groupBy("i", "j").agg(F.sum(F.col("x") * F.col("y")).alias("value"))
     return Matrix(_finish(summed, eps), a.n_rows, b.n_cols)
 
@@ -186,7 +186,7 @@ def multiply_float32(
     _check_inner(a, b)
     left = a.cells.select("i", F.col("j").alias("k"), F.col("value").cast("float").alias("x"))
     right = b.cells.select(F.col("i").alias("k"), "j", F.col("value").cast("float").alias("y"))
-    joined = _join_inner(left, right, max_broadcast)
+    joined = join_inner(left, right, max_broadcast)
     summed = joined.groupBy("i", "j").agg(
         F.sum((F.col("x") * F.col("y")).cast("float").cast("double")).alias("value")
     )
@@ -401,7 +401,7 @@ def multiply_sampled(
     left = a.cells.select("i", F.col("j").alias("k"), F.col("value").alias("x")).join(keep.select("k", "p"), "k")
     left = left.select("i", "k", (F.col("x") / F.col("p")).alias("x"))
     right = b.cells.select(F.col("i").alias("k"), "j", F.col("value").alias("y"))
-    joined = _join_inner(left, right, BROADCAST_MAX_CELLS)
+    joined = join_inner(left, right, BROADCAST_MAX_CELLS)
     summed = joined.groupBy("i", "j").agg(F.sum(F.col("x") * F.col("y")).alias("value"))
     return Matrix(drop_zeros(summed, eps), a.n_rows, b.n_cols)
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tickgrid.operators import linalg as L
 from tickgrid.operators import matrix as M
 from tickgrid.operators.ordering import with_position
+from tickgrid.operators.paths import cheapest_paths
+from tickgrid.operators.similarity import similar_columns
 from tickgrid.plans.tables import load
 from tickgrid.session import work_path
 from tickgrid.sources.matrix_files import format_cells, write_matrix
@@ -185,3 +187,13 @@ def mtx_unknown_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored entries whose tag names neither the left nor the right operand."""
     tag = F.coalesce("tag", F.lit(""))
     return load(spark, tables_dir, "mtx_cells").where(~tag.isin(*TAGS[:2])).select("mtx", "tag", "i", "j", "value")
+
+
+def mtx_similar_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten columns of X that are most like each of its columns."""
+    return similar_columns(matrix(spark, tables_dir, "X"), 10)
+
+
+def mtx_cheapest_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cheapest way between every two nodes of the network whose link costs S holds."""
+    return cheapest_paths(matrix(spark, tables_dir, "S"))

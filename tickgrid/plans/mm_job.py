@@ -2,10 +2,10 @@
 
 ``run_mm_job`` reads the left and right directories' lines, quarantines bad
 lines, assigns entries to operands by tag letter, multiplies, and writes
-the result directory (``data/`` then ``size``). A run that stops leaves no
-partial output: data is staged and published before ``size`` is written, and
-a failed run removes its own staging folder. Rerunning into the same folder
-after a failed run gives exactly the uninterrupted result.
+the result directory (``data/`` and ``size``). All files are written to an attempt
+folder beside the result directory, which appears by one rename. It is therefore
+whole or absent wherever a run stops, even when its process is killed, and a rerun
+gives exactly the uninterrupted result.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickgrid.functions.text import validate_float_format
+from tickgrid.functions.text import FLOAT_FORMAT, validate_float_format
 from tickgrid.operators import matrix as M
 from tickgrid.plans.tables import load
 from tickgrid.session import materialize, run_concurrently, work_path
@@ -26,7 +26,6 @@ from tickgrid.sources.text_lines import read_lines
 
 DEFAULT_TAGS = "ABC"
 DEFAULT_FORMAT = "%.3f"
-FLOAT_CONVERSION = r"^([^%]|%%)*%[-#+ 0,(]*[0-9]*(\.[0-9]+)?[eEfgGaA]([^%]|%%)*$"
 
 
 class JobStopped(RuntimeError):
@@ -88,18 +87,15 @@ def run_mm_job(
     lines. Pass 1 computes the product cells (blocked over tiles when
     ``groups > 1``) and checkpoints them; pass 2 formats and writes them.
     ``output/quarantine`` receives the bad lines. ``stop_after`` ("pass1" or
-    "pass2") stops the run there, to exercise restarts. ``size`` is written
-    last and marks a finished product; files that a killed run left without it
-    are never mixed with new ones or deleted: the job raises FileExistsError.
+    "pass2") stops the run there, to exercise restarts. A run that fails removes
+    its attempt folder; one that is killed leaves it as ``_attempt-...`` beside
+    ``output``, where no reader or later run looks. Fails if ``output`` exists.
     """
     if not validate_float_format(float_format):
         raise ValueError(f"not one floating-point conversion: {float_format!r}")
     root = output.rstrip("/")
-    if hadoop_fs.exists(spark, f"{root}/size"):
-        raise FileExistsError(f"{root} already holds a finished product")
-    for part in ("data", "quarantine"):
-        if hadoop_fs.exists(spark, f"{root}/{part}"):
-            raise FileExistsError(f"{root}/{part} is left from an unfinished run; remove it or choose another folder")
+    if hadoop_fs.exists(spark, root):
+        raise FileExistsError(f"{root} exists; name a new folder for the product")
     lines = _dir_lines(spark, source, [left, right])
     a, b, bad = operands(lines, left, right, tags)
     if groups > 1:
@@ -109,17 +105,17 @@ def run_mm_job(
     c = M.Matrix(materialize(c.cells), c.n_rows, c.n_cols)
     if stop_after == "pass1":
         raise JobStopped("stopped after pass 1")
-    staging = f"{root}/_attempt-{uuid.uuid4().hex[:12]}"
+    parent, _, name = root.rpartition("/")
+    attempt = f"{parent}{'/' if parent or root.startswith('/') else ''}_attempt-{name}-{uuid.uuid4().hex[:12]}"
     try:
-        write_matrix(c, staging, tags[2], float_format, num_files)
+        bad.write.mode("errorifexists").parquet(f"{attempt}/quarantine")
+        write_matrix(c, attempt, tags[2], float_format, num_files)
         if stop_after == "pass2":
             raise JobStopped("stopped after pass 2")
-        hadoop_fs.rename(spark, f"{staging}/data", f"{root}/data")
-        bad.write.mode("errorifexists").parquet(f"{root}/quarantine")
-        hadoop_fs.write_text_file(spark, f"{root}/size", f"{c.n_rows}\t{c.n_cols}\n")
+        hadoop_fs.rename(spark, attempt, root)
     finally:
-        if hadoop_fs.exists(spark, staging):
-            hadoop_fs.remove_own(spark, staging)
+        if hadoop_fs.exists(spark, attempt):
+            hadoop_fs.remove_own(spark, attempt)
     return c
 
 
@@ -202,7 +198,7 @@ def spec_checks(specs: DataFrame, shapes: DataFrame) -> DataFrame:
         .when(F.col("l_cols") != F.col("r_rows"), F.lit("shape"))
         .when(~tags.rlike(r"^[A-Za-z]{3}$") | (F.substring(tags, 1, 1) == F.substring(tags, 2, 1)), F.lit("tags"))
         .when(~groups.rlike(r"^[0-9]+$") | (groups.try_cast("bigint") <= 0) | groups.try_cast("bigint").isNull(), F.lit("groups"))
-        .when(~fmt.rlike(FLOAT_CONVERSION), F.lit("format"))
+        .when(~fmt.rlike(FLOAT_FORMAT), F.lit("format"))
     )
     return d.select("spec_id", reason.isNull().alias("ok"), reason.alias("reason"))
 
