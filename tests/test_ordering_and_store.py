@@ -1,10 +1,12 @@
-"""Global positions, prefix sums and the keyed store, against brute force."""
+"""Global positions, prefix sums and tables of batches, against brute force."""
+
+import os
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickgrid.operators.ordering import with_dense_rank, with_position, with_prefix_sum
-from tickgrid.sources.store import KeyedStore
+from tickgrid.sources.store import BatchTable
 
 
 def test_positions_are_a_total_order(spark):
@@ -22,33 +24,27 @@ def test_dense_rank_and_prefix_sum(spark):
     assert sums == {"a1": 0, "a4": 1, "b2": 5, "b3": 7, "c5": 10}
 
 
-def test_store_merges_are_idempotent_and_resume(spark, scratch):
-    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
-    store = KeyedStore(spark, f"{scratch}/s", schema, ["k"], lambda: F.col("k") % 3)
-    keep_max = lambda old, new: old.unionByName(new).groupBy("k").agg(F.max("v").alias("v"))
-    b1 = spark.createDataFrame([(1, 10), (2, 20), (4, 40)], schema)
-    b2 = spark.createDataFrame([(1, 15), (5, 50)], schema)
-    assert store.merge("1", b1, keep_max)
-    assert store.merge("2", b2, keep_max)
-    assert not store.merge("2", b2, keep_max)
-    got = {r.k: r.v for r in store.read().collect()}
-    assert got == {1: 15, 2: 20, 4: 40, 5: 50}
-    drop_two = lambda old, new: old.where(F.col("k") != 2).unionByName(new.where(F.lit(False)))
-    store.merge("3", spark.createDataFrame([(2, 0)], schema), drop_two)
-    assert {r.k for r in store.read().collect()} == {1, 4, 5}
-
-
-def test_a_killed_merge_leaves_the_stored_rows_and_is_applied_again(spark, scratch):
-    make = lambda: KeyedStore(spark, f"{scratch}/s", T.StructType().add("k", "long"), ["k"], lambda: F.col("k") % 2)
-    add = lambda old, new: old.unionByName(new).distinct()
-    make().merge("a", spark.range(4).withColumnRenamed("id", "k"), add)
-    # What a merge leaves that was killed after its rows and before its state file was in place.
-    dead = make()
-    dead._commit = lambda batch, version: None
-    dead.merge("b", spark.createDataFrame([(5,)], "k long"), add)
-    (open(f"{scratch}/s/_batches/writing-1", "w")).close()
-    store = make()
-    assert not store.applied("b") and {r.k for r in store.read().collect()} == {0, 1, 2, 3}
-    for n in (5, 7, 9):
-        assert store.merge(f"b{n}", spark.createDataFrame([(n,)], "k long"), add)
-    assert {r.k for r in make().read().collect()} == {0, 1, 2, 3, 5, 7, 9}
+def greatest(rows):
+    return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+
+def test_a_batch_counts_once(spark, scratch):
+    store = BatchTable(spark, f"{scratch}/s", T.StructType().add("k", "long").add("v", "long"), greatest)
+    assert store.read().count() == 0
+    assert store.add("01", spark.createDataFrame([(1, 10), (2, 20), (4, 40)], "k long, v long"))
+    assert store.add("02", spark.createDataFrame([(1, 15), (5, 50)], "k long, v long"))
+    assert not store.add("02", spark.createDataFrame([(7, 70)], "k long, v long"))
+    assert {r.k: r.v for r in store.read().collect()} == {1: 15, 2: 20, 4: 40, 5: 50}
+    assert {r.batch for r in store.rows().collect()} == {"01", "02"}
+
+
+def test_a_killed_batch_is_not_seen_and_is_written_again(spark, scratch):
+    make = lambda: BatchTable(spark, f"{scratch}/s", T.StructType().add("k", "long").add("v", "long"), greatest)
+    make().add("a", spark.createDataFrame([(1, 1)], "k long, v long"))
+    # What a write leaves that was killed while Spark moved its files into place.
+    rows = spark.createDataFrame([(2, 2), (3, 3)], "k long, v long")
+    rows.write.parquet(f"{scratch}/s/batch=b")
+    os.remove(f"{scratch}/s/batch=b/_SUCCESS")
+    assert not make().applied("b") and {r.k for r in make().read().collect()} == {1}
+    assert make().add("b", rows)
+    assert sorted(tuple(r) for r in make().read().collect()) == [(1, 1), (2, 2), (3, 3)]

@@ -31,16 +31,6 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_text_file(spark: SparkSession, path: str) -> str:
-    """The text of one small file."""
-    p, fs = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        return bytes(stream.readAllBytes()).decode("utf-8")
-    finally:
-        stream.close()
-
-
 def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[str]:
     """Paths of the files under ``path`` (metadata only)."""
     p, fs = _fs(spark, path)

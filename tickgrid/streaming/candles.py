@@ -1,8 +1,8 @@
 """Candles maintained while trade records stream in.
 
-``stream_candles`` keeps every candle in Spark's state store (no record is
-too late) and upserts each micro-batch's changed candles into a stored
-table. ``stream_closed_candles`` closes a candle a fixed lateness after its
+``stream_candles`` reduces each micro-batch to partials of the candles it touches
+and adds them to a stored table; no record is too late and no state is kept.
+``stream_closed_candles`` closes a candle a fixed lateness after its
 end, counted in arrival time: trades that arrive later are ignored (and
 counted), each candle is emitted once, and state is bounded.
 """
@@ -17,9 +17,8 @@ from pyspark.sql import types as T
 
 from tickgrid.operators import candles as C
 from tickgrid.operators import trades as TR
-from tickgrid.plans.incremental import candle_store, merge_candles
-from tickgrid.session import materialize
-from tickgrid.sources.store import KeyedStore
+from tickgrid.plans.incremental import candle_store
+from tickgrid.sources.store import BatchTable
 from tickgrid.streaming.runner import run_available
 
 _EPOCH = dt.datetime(1970, 1, 1)
@@ -52,18 +51,17 @@ def stream_candles(
     time_to: str = "2300",
     files_per_batch: int = 1,
     stop_after_batches: int | None = None,
-) -> KeyedStore:
+) -> BatchTable:
     """Candles kept current in ``store_path`` as record files arrive in ``source``."""
     records = trade_stream(spark, source, schema, files_per_batch)
     trades = records.select("symbol", F.col("moment").alias("ts"), "price", "deal_id")
     kept = C.select_trades(trades, securities, None, None, time_from, time_to)
-    parts = C.partials(TR.assign_candle(kept, width_ms))
     store = candle_store(spark, store_path)
 
     def sink(df: DataFrame, epoch: int) -> None:
-        store.merge(f"{epoch:010d}", df, merge_candles)
+        store.add(f"{epoch:010d}", C.partials(TR.assign_candle(df, width_ms)))
 
-    run_available(parts, sink, checkpoint, "update", stop_after_batches)
+    run_available(kept, sink, checkpoint, "append", stop_after_batches)
     return store
 
 
@@ -86,7 +84,7 @@ def stream_late_counts(
     time_to: str = "2300",
     files_per_batch: int = 1,
     stop_after_batches: int | None = None,
-) -> KeyedStore:
+) -> BatchTable:
     """Counted and late trades of each arrival date, kept current as files arrive.
 
     A trade is late if it arrived ``lateness_ms`` after its candle's end or
@@ -103,16 +101,16 @@ def stream_late_counts(
         (trade & ~late).cast("long").alias("n_counted"),
         (trade & late).cast("long").alias("n_late"),
     )
-    store = KeyedStore(
-        spark, store_path, _COUNT_SCHEMA, ["batch_date"], lambda: F.floor(F.unix_date("batch_date") / 64)
-    )
+    names = ("n_counted", "n_late")
+
+    def total(rows: DataFrame) -> DataFrame:
+        once = rows.groupBy("batch", "batch_date").agg(*[F.max(c).alias(c) for c in names])
+        return once.groupBy("batch_date").agg(*[F.sum(c).alias(c) for c in names])
 
-    def total(df: DataFrame) -> DataFrame:
-        sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_counted", "n_late")]
-        return df.groupBy("batch_date").agg(*sums)
+    store = BatchTable(spark, store_path, _COUNT_SCHEMA, total)
 
     def sink(df: DataFrame, epoch: int) -> None:
-        store.merge(f"{epoch:010d}", total(df), lambda old, new: total(old.unionByName(new)))
+        store.add(f"{epoch:010d}", df.groupBy("batch_date").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names]))
 
     run_available(marked, sink, checkpoint, "append", stop_after_batches)
     return store
@@ -131,7 +129,7 @@ def stream_closed_candles(
     time_to: str = "2300",
     files_per_batch: int = 1,
     clock_skew_ms: int = 60000,
-) -> tuple[KeyedStore, KeyedStore]:
+) -> tuple[BatchTable, BatchTable]:
     """Candles that close ``lateness_ms`` after their end, emitted once each.
 
     A trade counts only if it arrived before its candle's end plus
@@ -174,7 +172,7 @@ def stream_closed_candles(
 
     def sink(df: DataFrame, epoch: int) -> None:
         counted = df.where(F.col("open_key").isNotNull()).select(*C.PARTIAL_COLUMNS)
-        store.merge(f"{epoch:010d}", counted, merge_candles)
+        store.add(f"{epoch:010d}", counted)
 
     run_available(agg, sink, checkpoint, "append")
     # A rerun on the same progress runs the batch with no new data that

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from tickgrid.operators.matrix import Matrix
 from tickgrid.plans.incremental import ProductMaintainer
-from tickgrid.sources.store import KeyedStore
+from tickgrid.sources.store import BatchTable
 from tickgrid.streaming.runner import run_available
 
 
@@ -21,11 +21,11 @@ def stream_product(
     w: Matrix,
     files_per_batch: int = 1,
     stop_after_batches: int | None = None,
-) -> KeyedStore:
+) -> BatchTable:
     """``X x W`` stored under ``path`` while files of X's entries land in ``source``.
 
     Each micro-batch updates the result rows it touches; a replayed batch is
-    skipped by its marker, so a restart never counts an entry twice.
+    skipped, so a restart never counts an entry twice.
     """
     keeper = ProductMaintainer(spark, path, x_shape, w)
     entries = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
