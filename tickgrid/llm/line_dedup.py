@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tickgrid.llm.texts import KEY, row_key
 from tickgrid.session import work_path
 
+#: Characters that don't count at the ends of a line; a line of them alone is blank.
+BLANKS = " \t\r\x0b\f"
 #: Lines of a window.
 WINDOW = 3
 #: Windows with more than this part of all repeated occurrences are joined by
@@ -34,7 +36,7 @@ def line_windows(docs: DataFrame, id: str, text: str) -> DataFrame:
     marked = docs.select(
         F.col(id).alias("id"), *row_key(id, text),
         F.filter(
-            F.transform(lines(F.col(text)), lambda x, i: F.struct(i.alias("at"), F.trim(x).alias("line"))),
+            F.transform(lines(F.col(text)), lambda x, i: F.struct(i.alias("at"), F.trim(x, F.lit(BLANKS)).alias("line"))),
             lambda x: x["line"] != "",
         ).alias("kept"),
     ).where(F.size("kept") >= WINDOW)

@@ -5,7 +5,9 @@ addresses by their parts, dates by the calendar) and replaced by a keyed
 permutation of the same form: a Feistel network whose round function is SHA-256
 of the key and the other half. The permutation depends on nothing but the value
 and the key, so equal values stay equal across documents, and different values
-of one form stay different.
+of one form stay different. Of card and phone numbers only the digits count: one
+number in several spellings gets the same new digits, each in its own spelling. A
+date gets the same new day however it is written.
 
 Everything is a column expression. Null and empty texts stay as they are, and
 so do values that fail their check. Rows are changed one by one; other columns
@@ -33,8 +35,12 @@ FORMS = {
     "card": r"(?<![\w-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\d-])",
 }
 PATTERN = "|".join(f"(?:{form})" for form in FORMS.values())
-#: The days a date can fall on, from 1 January 1900: a product of two whole numbers.
+#: Dates move within spans of so many days, a product of two whole numbers, of which one starts on this day.
 FIRST_DAY, DAYS = "1900-01-01", (170, 430)
+#: Ways to write a date, by separator; a date with slashes is read month first if it can be.
+DATES = (("-", "yyyy-MM-dd"), (".", "dd.MM.yyyy"), ("/", "dd/MM/yyyy"), ("/", "MM/dd/yyyy"))
+#: Calling codes of one and two digits; all others have three.
+CALLING_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 
 def round_number(key: str, turn: Column, other: Column) -> Column:
@@ -105,11 +111,31 @@ def digits_of(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
+def respelled(value: Column, digits: Column) -> Column:
+    """``value`` with its digits replaced by ``digits`` in order."""
+
+    def new(c: Column, i: Column) -> Column:
+        nth = F.length(digits_of(F.substring(value, F.lit(1), i + 1)))
+        return F.when(c.rlike("[0-9]"), F.substring(digits, nth, F.lit(1))).otherwise(c)
+
+    return F.array_join(F.transform(F.split(value, ""), new), "")
+
+
 def pseudonym_card(value: Column, key: str) -> Column:
     """All digits but the last are permuted; the last is the check digit again."""
-    moved = permuted_text(F.substring(value, F.lit(1), F.length(value) - 1), f"{key}card")
-    check = (10 - luhn_sum(F.concat(digits_of(moved), F.lit("0"))) % 10) % 10
-    return F.when(luhn_sum(digits_of(value)) % 10 == 0, F.concat(moved, check.cast("string"))).otherwise(value)
+    digits = digits_of(value)
+    moved = permuted_text(F.substring(digits, F.lit(1), F.length(digits) - 1), f"{key}card")
+    check = (10 - luhn_sum(F.concat(moved, F.lit("0"))) % 10) % 10
+    new = respelled(value, F.concat(moved, check.cast("string")))
+    return F.when(luhn_sum(digits) % 10 == 0, new).otherwise(value)
+
+
+def pseudonym_phone(value: Column, key: str) -> Column:
+    """The digits after the calling code are permuted."""
+    digits = digits_of(value)
+    code = F.when(F.startswith(value, F.lit("+")), F.regexp_extract(digits, CALLING_CODE, 0)).otherwise(F.lit(""))
+    rest = F.substring(digits, F.length(code) + 1, F.length(digits))
+    return respelled(value, F.concat(code, permuted_text(rest, f"{key}phone")))
 
 
 def pseudonym_address(value: Column, key: str) -> Column:
@@ -124,28 +150,27 @@ def pseudonym_address(value: Column, key: str) -> Column:
 
 
 def pseudonym_date(value: Column, key: str) -> Column:
-    """Another day from 1900 to early 2100, written in the same way (with slashes: month first)."""
-    out = value
-    for sign, form in (("-", "yyyy-MM-dd"), (".", "dd.MM.yyyy"), ("/", "MM/dd/yyyy")):
-        day = F.datediff(F.to_date(F.try_to_timestamp(value, F.lit(form))), F.lit(FIRST_DAY).cast("date"))
-        moved = permuted_number(day.cast("bigint"), DAYS, f"{key}date")
-        made = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), moved.cast("int")), form)
-        out = F.when(F.contains(value, F.lit(sign)) & day.between(0, DAYS[0] * DAYS[1] - 1), made).otherwise(out)
+    """Another day of the same span of 200 years, written in the same way; years from 100 to 9799."""
+    out, first, span = value, F.lit(FIRST_DAY).cast("date"), DAYS[0] * DAYS[1]
+    for sign, form in DATES:
+        date = F.to_date(F.try_to_timestamp(value, F.lit(form)))
+        day = F.datediff(date, first).cast("bigint")
+        moved = day - F.pmod(day, F.lit(span)) + permuted_number(F.pmod(day, F.lit(span)), DAYS, f"{key}date")
+        made = F.date_format(F.date_add(first, moved.cast("int")), form)
+        out = F.when(F.contains(value, F.lit(sign)) & F.year(date).between(100, 9799), made).otherwise(out)
     return out
 
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that has one of the forms."""
     at = F.instr(value, "@")
-    prefix = F.regexp_extract(value, r"^\+\d{1,3}", 0)
-    rest = F.substring(value, F.length(prefix) + 1, F.length(value))
     made = {
         "email": F.concat(
             permuted_text(F.substring(value, F.lit(1), at - 1), f"{key}email"), F.substring(value, at, F.length(value))
         ),
         "address": pseudonym_address(value, key),
         "date": pseudonym_date(value, key),
-        "phone": F.concat(prefix, permuted_text(rest, f"{key}phone")),
+        "phone": pseudonym_phone(value, key),
         "personal": permuted_text(value, f"{key}personal"),
         "card": pseudonym_card(value, key),
     }
