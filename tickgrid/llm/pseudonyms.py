@@ -38,7 +38,7 @@ PATTERN = "|".join(f"(?:{form})" for form in FORMS.values())
 #: Dates move within spans of so many days, a product of two whole numbers, of which one starts on this day.
 FIRST_DAY, DAYS = "1900-01-01", (170, 430)
 #: Ways to write a date, by separator; a date with slashes is read month first if it can be.
-DATES = (("-", "yyyy-MM-dd"), (".", "dd.MM.yyyy"), ("/", "dd/MM/yyyy"), ("/", "MM/dd/yyyy"))
+DATES = (("-", "yyyy-MM-dd"), (".", "dd.MM.yyyy"), ("/", "MM/dd/yyyy"), ("/", "dd/MM/yyyy"))
 #: Calling codes of one and two digits; all others have three.
 CALLING_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
@@ -114,19 +114,23 @@ def digits_of(value: Column) -> Column:
 def respelled(value: Column, digits: Column) -> Column:
     """``value`` with its digits replaced by ``digits`` in order."""
 
-    def new(c: Column, i: Column) -> Column:
-        nth = F.length(digits_of(F.substring(value, F.lit(1), i + 1)))
-        return F.when(c.rlike("[0-9]"), F.substring(digits, nth, F.lit(1))).otherwise(c)
+    def spell(new: Column) -> Column:
+        def change(c: Column, i: Column) -> Column:
+            nth = F.length(digits_of(F.substring(value, F.lit(1), i + 1)))
+            return F.when(c.rlike("[0-9]"), F.substring(new, nth, F.lit(1))).otherwise(c)
 
-    return F.array_join(F.transform(F.split(value, ""), new), "")
+        return F.array_join(F.transform(F.split(value, ""), change), "")
+
+    # As an element of an array the new digits are worked out once, not for every character.
+    return F.transform(F.array(digits), spell)[0]
 
 
 def pseudonym_card(value: Column, key: str) -> Column:
     """All digits but the last are permuted; the last is the check digit again."""
     digits = digits_of(value)
-    moved = permuted_text(F.substring(digits, F.lit(1), F.length(digits) - 1), f"{key}card")
-    check = (10 - luhn_sum(F.concat(moved, F.lit("0"))) % 10) % 10
-    new = respelled(value, F.concat(moved, check.cast("string")))
+    moved = F.array(permuted_text(F.substring(digits, F.lit(1), F.length(digits) - 1), f"{key}card"))
+    checked = F.transform(moved, lambda d: F.concat(d, ((10 - luhn_sum(F.concat(d, F.lit("0"))) % 10) % 10).cast("string")))
+    new = respelled(value, checked[0])
     return F.when(luhn_sum(digits) % 10 == 0, new).otherwise(value)
 
 
@@ -151,13 +155,22 @@ def pseudonym_address(value: Column, key: str) -> Column:
 
 def pseudonym_date(value: Column, key: str) -> Column:
     """Another day of the same span of 200 years, written in the same way; years from 100 to 9799."""
-    out, first, span = value, F.lit(FIRST_DAY).cast("date"), DAYS[0] * DAYS[1]
-    for sign, form in DATES:
+    first, span = F.lit(FIRST_DAY).cast("date"), DAYS[0] * DAYS[1]
+
+    def reading(sign: str, form: str) -> Column:
         date = F.to_date(F.try_to_timestamp(value, F.lit(form)))
-        day = F.datediff(date, first).cast("bigint")
-        moved = day - F.pmod(day, F.lit(span)) + permuted_number(F.pmod(day, F.lit(span)), DAYS, f"{key}date")
-        made = F.date_format(F.date_add(first, moved.cast("int")), form)
-        out = F.when(F.contains(value, F.lit(sign)) & F.year(date).between(100, 9799), made).otherwise(out)
+        return F.when(F.contains(value, F.lit(sign)) & F.year(date).between(100, 9799), date)
+
+    readings = [(form, reading(sign, form)) for sign, form in DATES]
+    day = F.datediff(F.coalesce(*[date for _, date in readings]), first).cast("bigint")
+
+    def moved(day: Column) -> Column:
+        new = day - F.pmod(day, F.lit(span)) + permuted_number(F.pmod(day, F.lit(span)), DAYS, f"{key}date")
+        return F.date_add(first, new.cast("int"))
+
+    new, out = F.transform(F.array(day), moved)[0], value
+    for form, date in reversed(readings):
+        out = F.when(date.isNotNull(), F.date_format(new, form)).otherwise(out)
     return out
 
 
