@@ -193,15 +193,20 @@ def test_candle_spec_check_reports_the_first_failing_check(spark):
         ],
         schema,
     )
-    got = [tuple(r) for r in check_candle_specs(spark, specs).orderBy("spec_id").collect()]
+    trades = spark.createDataFrame(
+        [("A", dt.datetime(2019, 12, 2, 10), 1.0, 1), ("B", dt.datetime(2020, 2, 3, 12), 1.0, 2),
+         ("B", dt.datetime(2019, 12, 3, 20), 1.0, 3), ("B", dt.datetime(2019, 12, 3, 11), None, 4)],
+        "symbol string, ts timestamp_ntz, price double, deal_id long",
+    )
+    got = [tuple(r) for r in check_candle_specs(spark, specs, trades).orderBy("spec_id").collect()]
     assert got == [
-        (1, True, None),
-        (2, True, None),
-        (3, False, "width"),
-        (4, False, "width"),
-        (5, False, "time"),
-        (6, False, "securities"),
-        (7, False, "num_reducers"),
-        (8, True, None),
-        (9, False, "width"),
+        (1, True, None, 2),
+        (2, True, None, 2),
+        (3, False, "width", None),
+        (4, False, "width", None),
+        (5, False, "time", None),
+        (6, False, "securities", None),
+        (7, False, "num_reducers", None),
+        (8, True, None, 0),
+        (9, False, "width", None),
     ]
