@@ -5,13 +5,15 @@ follows random paths: at each step it picks those of its own shingles that a
 hash of the path so far selects, about 1/THRESHOLD of them. Two sets that share
 most shingles follow a common path with a fair chance; sets that share a passage
 part ways after a few steps. Sets at the end of a path are compared by sketches,
-and the runs are repeated until a pair at the threshold is missed once in
-hundreds of times. Linked sets form clusters, and inside a cluster all pairs are
-compared exactly.
+and the runs are repeated until a pair at the threshold is missed at most once in
+1/(1 - RECALL) times. Linked sets form clusters, and inside a cluster all pairs
+are compared exactly.
 
-Texts with equal sets are joined as one. Large buckets are split at random
-(their sets meet again in other runs) and large clusters are compared in blocks,
-so no task gets a whole hot group and no table of all pairs is written.
+Texts with equal sets are joined as one. Where a path stays crowded, its sets
+share most of their shingles, and the same crowd meets on many paths. Such sets
+are compared once for all paths, each with every other, in pairs of blocks. Large
+clusters are compared in blocks too, so no task gets a whole hot group, no pair
+of a crowd is left out, and no table of all pairs is written.
 
 Texts of fewer than five words are one shingle. Null texts and texts without
 words have no links and a class of their own. Rows with equal id and text are
@@ -20,6 +22,8 @@ told apart only by their number. An empty table gives an empty result.
 
 from __future__ import annotations
 
+from math import ceil, exp, log
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,14 +32,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickgrid.llm.texts import Words, grouped_rows, map_texts
-from tickgrid.session import work_path
+from tickgrid.session import write_once
 
 SHINGLE, THRESHOLD = 5, 0.8
-#: Runs of the join and steps of a path. At the threshold a run finds a pair with a chance of 0.44.
-RUNS, STEPS = 12, 3
-#: Bins of a sketch, and the part of equal bins from which sets are linked; 0.8 falls short once in thousands of times.
-BINS, ALIKE = 128, 0.65
-#: Sets compared at once, in a bucket and in a block of a cluster.
+STEPS = 3
+#: Part of the pairs at the threshold that the runs together find, at least.
+RECALL = 0.999
+
+
+def missed(similarity: float = THRESHOLD, steps: int = STEPS) -> float:
+    """Chance that two sets of equal size share no path of one run: that of a branching process to die out."""
+    shared, out = 2 * similarity / (1 + similarity) / THRESHOLD, 0.0
+    for _ in range(steps):
+        out = exp(shared * (out - 1))
+    return out
+
+
+RUNS = ceil(log(1 - RECALL) / log(missed()))
+#: Bins of a sketch, and the estimated similarity from which sets are linked, six standard errors below the threshold.
+BINS, ALIKE = 2048, 0.72
+#: Sets that make a path crowded, and sets in a block of a crowd or cluster.
 BUCKET, BLOCK = 256, 512
 
 
@@ -67,13 +83,22 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return out
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
-    """The least hash in each bin of hash values; 0 for an empty bin."""
-    out = np.zeros(BINS, np.uint32)
-    bins = (shingles >> np.uint64(57)).astype(np.int64)
+def sketch(shingles: np.ndarray) -> bytes:
+    """For each bin of hash values, whether it holds any, and one bit of the least; as two rows of bits."""
+    out = np.zeros((2, BINS), np.uint8)
+    bins = (shingles >> np.uint64(53)).astype(np.int64)
     first = np.flatnonzero(np.r_[True, bins[1:] != bins[:-1]])
-    out[bins[first]] = (shingles[first] >> np.uint64(25)).astype(np.uint32) | np.uint32(1)
-    return out
+    out[0, bins[first]] = 1
+    out[1, bins[first]] = shingles[first] & np.uint64(1)
+    return np.packbits(out).tobytes()
+
+
+def similarities(sketches: list[bytes]) -> np.ndarray:
+    """Estimated Jaccard similarity of all pairs: bits of different shingles agree half the time and cancel out."""
+    bits = np.unpackbits(np.frombuffer(b"".join(sketches), np.uint8)).reshape(-1, 2, BINS).astype(np.float32)
+    filled, signs = bits[:, 0], 2 * bits[:, 1] - bits[:, 0]
+    sizes = filled.sum(axis=1)
+    return signs @ signs.T / (sizes[:, None] + sizes[None, :] - filled @ filled.T)
 
 
 def paths(shingles: np.ndarray) -> np.ndarray:
@@ -96,7 +121,7 @@ def describe() -> object:
         return pa.RecordBatch.from_arrays(
             [
                 batch.column("id"), batch.column("row"), pa.array(digests, pa.int64()),
-                pa.array([sketch(s).tobytes() if len(s) else None for s in sets], pa.binary()),
+                pa.array([sketch(s) if len(s) else None for s in sets], pa.binary()),
                 pa.array([paths(s) if len(s) else [] for s in sets], pa.list_(pa.int64())),
             ],
             ["id", "row", "set", "sketch", "paths"],
@@ -131,16 +156,7 @@ def link_bucket(rows: pa.Table) -> pa.Table:
     """Links from each set of a bucket to the first one of its component, by sketches."""
     rows = shuffled(rows)
     ids = rows["set"].to_numpy()
-    sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint32).reshape(-1, BINS)
-    filled = (sketches > 0).astype(np.float32)
-    sizes = filled.sum(axis=1)
-    either = sizes[:, None] + sizes[None, :] - filled @ filled.T
-    equal = np.zeros_like(either)
-    step = max(1, (1 << 21) // sketches.size)
-    for k in range(0, len(ids), step):
-        same = sketches[k : k + step, None] == sketches[None]
-        equal[k : k + step] = np.count_nonzero(same & (sketches > 0)[None], axis=2)
-    first = components(equal >= ALIKE * either)
+    first = components(similarities(rows["sketch"].to_pylist()) >= ALIKE)
     moved = first != np.arange(len(ids))
     return pa.table({"member": ids[moved], "center": ids[first[moved]]})
 
@@ -185,16 +201,9 @@ def connect(links: DataFrame) -> DataFrame:
 
     Labels move from members to centers and back until none changes.
     """
-    spark = links.sparkSession
-
-    def kept(df: DataFrame, name: str) -> DataFrame:
-        path = work_path(spark, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
-    links = kept(links.where("member != center").distinct(), "links")
+    links = write_once(links.where("member != center").distinct())
     nodes = links.select(F.explode(F.array("member", "center")).alias("node")).distinct()
-    labels = kept(nodes.select("node", F.col("node").alias("root"), F.lit(True).alias("moved")), "labels")
+    labels = write_once(nodes.select("node", F.col("node").alias("root"), F.lit(True).alias("moved")))
     while labels.where("moved").limit(1).count():
         new = labels.select("node", F.col("root").alias("old"), "root")
         for here, there in (("member", "center"), ("center", "member")):
@@ -203,10 +212,41 @@ def connect(links: DataFrame) -> DataFrame:
                 .groupBy(F.col(there).alias("node")).agg(F.min("root").alias("sent"))
             )
             new = new.join(sent, "node", "left").select("node", "old", F.least("root", "sent").alias("root"))
-        labels = kept(new.select("node", "root", (F.col("root") != F.col("old")).alias("moved")), "labels")
+        labels = write_once(new.select("node", "root", (F.col("root") != F.col("old")).alias("moved")))
     return labels.select("node", "root")
 
 
+def dealt(groups: DataFrame) -> DataFrame:
+    """(set, root, blocks, side): each (node, root) in one of its group's blocks."""
+    sizes = groups.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    side = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("side")
+    return groups.join(sizes, "root").select(F.col("node").alias("set"), "root", "blocks", side)
+
+
+def meetings(rows: DataFrame, *columns: str) -> DataFrame:
+    """Dealt rows once for each block of their group; rows with the same ``block`` meet.
+
+    ``pair`` tells whether two blocks meet there or one meets itself.
+    """
+    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
+    return rows.select("*", other).select(
+        "set", *columns, (F.col("side") != F.col("other")).alias("pair"),
+        F.xxhash64("root", F.least("side", "other"), F.greatest("side", "other")).alias("block"),
+    )
+
+
+def cluster(known: DataFrame) -> DataFrame:
+    """(node, root): sets (set, sketch, paths) that links between alike sketches connect."""
+    ends = known.select("set", F.explode("paths").alias("path")).distinct()
+    followed = ends.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.min("set").alias("least")).where("n > 1")
+    members = write_once(ends.join(followed, "path"))
+    buckets = members.where(F.col("n") <= BUCKET).select("set", F.col("path").alias("block"))
+    crowds = connect(members.where(F.col("n") > BUCKET).select(F.col("set").alias("member"), F.col("least").alias("center")))
+    met = buckets.unionByName(meetings(dealt(crowds)).drop("pair"))
+    sketches = known.groupBy("set").agg(F.first("sketch").alias("sketch"))
+    return connect(grouped_rows(met.join(sketches, "set"), "block", link_bucket, "member bigint, center bigint", 2))
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, class_id, n_links) of every row.
 
@@ -215,33 +255,19 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     links form a class, named by its least id. Rows without an id are linked like
     others; a class in which no row has an id has no name.
     """
-    spark = docs.sparkSession
     kind = docs.schema[id].dataType.simpleString()
     row = F.xxhash64(F.col(id), F.col(text))  # never null, unlike the id
     texts = docs.select(F.col(id).alias("id"), row.alias("row"), F.col(text).alias("text"))
-    path = work_path(spark, "shingle-sets")
-    map_texts(texts, "text", describe, f"id {kind}, row bigint, set bigint, sketch binary, paths array<bigint>").write.parquet(path)
-    described = spark.read.parquet(path)
+    described = write_once(
+        map_texts(texts, "text", describe, f"id {kind}, row bigint, set bigint, sketch binary, paths array<bigint>")
+    )
     known = described.where(F.col("set").isNotNull())
 
-    # Paths that more than one set follows, large ones split at random.
-    ends = known.select("set", F.explode("paths").alias("path")).distinct()
-    crowded = ends.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    part = F.pmod(F.xxhash64("set", "path"), F.ceil(F.col("n") / BUCKET))
-    members = ends.join(crowded, "path").select("set", F.xxhash64("path", part).alias("bucket"))
-    sketches = known.groupBy("set").agg(F.first("sketch").alias("sketch"))
-    links = grouped_rows(members.join(sketches, "set"), "bucket", link_bucket, "member bigint, center bigint", 2)
-    clusters = connect(links)
-
     # Every set of a cluster, from one of its documents, to all blocks it must meet.
-    sizes = clusters.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     chosen = known.groupBy("set").agg(
         F.min("id").alias("id"), F.min("row").alias("row"), F.count(F.lit(1)).alias("copies")
     )
-    placed = (
-        clusters.join(sizes, "root").join(chosen, F.col("node") == F.col("set"))
-        .select("row", "set", "copies", "root", "blocks", F.pmod(F.xxhash64("set"), F.col("blocks")).alias("side"))
-    )
+    placed = dealt(cluster(known)).join(chosen.select("set", "row", "copies"), "set")
 
     def shingled():
         def step(batch):
@@ -261,14 +287,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
         texts.select("row", "text").join(placed, "row"), "text", shingled,
         "set bigint, copies bigint, root bigint, blocks bigint, side bigint, shingles binary",
     )
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
-    blocks = sets.select("*", other).select(
-        "set", "copies", "side", "shingles", (F.col("side") != F.col("other")).alias("pair"),
-        F.xxhash64("root", F.least("side", "other"), F.greatest("side", "other")).alias("block"),
-    )
-    path = work_path(spark, "near-links")
-    grouped_rows(blocks, "block", link_block, "member bigint, center bigint, links bigint", 1).write.parquet(path)
-    exact = spark.read.parquet(path)
+    blocks = meetings(sets, "copies", "side", "shingles")
+    exact = write_once(grouped_rows(blocks, "block", link_block, "member bigint, center bigint, links bigint"))
     counts = exact.groupBy(F.col("member").alias("set")).agg(F.sum("links").alias("links"))
     roots = connect(exact.select("member", "center")).withColumnRenamed("node", "set")
 
