@@ -26,8 +26,24 @@ DIMENSIONS = 1024
 #: Documents of each language that a fit reads, about.
 PER_LANGUAGE = 1000
 UNKNOWN = "und"
-#: Documents whose triples are counted in one matrix.
-ROWS = 256
+#: Documents and different triples that are counted in one matrix.
+ROWS, TRIPLES = 256, 4096
+
+
+def add_bundles(out: np.ndarray, bound: np.ndarray, owner: np.ndarray, found: np.ndarray) -> None:
+    """Add to each text's row of ``out`` the bound vectors of its triples; ``owner`` ascends."""
+    cuts = np.searchsorted(owner, np.arange(0, len(out) + ROWS, ROWS))
+    for k, (start, stop) in enumerate(zip(cuts, cuts[1:], strict=False)):
+        if start == stop:
+            continue
+        rows, used, size = owner[start:stop], found[start:stop], min(ROWS, len(out) - k * ROWS)
+        if (stop - start) * 64 < size * len(bound):  # few of the matrix's cells would be filled
+            texts, first = np.unique(rows, return_index=True)
+            out[texts] += np.add.reduceat(bound[used], first)
+        else:
+            cells = (rows - k * ROWS).astype(np.int64) * len(bound) + used
+            counts = np.bincount(cells, minlength=size * len(bound)).reshape(size, -1)
+            out[k * ROWS : k * ROWS + size] += counts.astype(np.float32) @ bound
 
 
 class Profiles:
@@ -61,24 +77,23 @@ class Profiles:
         triples, codes = np.unique(padded[at - 1] << 42 | padded[at] << 21 | padded[at + 1], return_inverse=True)
         if not len(triples):
             return out
-        a, b, c = (
-            np.stack([np.roll(self.letter(p), turn) for p in left.tolist()])[where]
-            for turn, (left, where) in zip(
-                (2, 1, 0),
-                (np.unique(triples >> shift & (1 << 21) - 1, return_inverse=True) for shift in (42, 21, 0)),
-                strict=True,
-            )
-        )
-        bound = (a * b * c).astype(np.float32)
+        sides = []
+        for turn, shift in ((2, 42), (1, 21), (0, 0)):
+            letters, where = np.unique(triples >> shift & (1 << 21) - 1, return_inverse=True)
+            sides.append((np.stack([np.roll(self.letter(p), turn) for p in letters.tolist()]), where))
         per_word = np.bincount(np.searchsorted(ends, at, side="right"), minlength=len(lengths))
-        rows = np.searchsorted(words.owner, np.arange(0, len(texts) + ROWS, ROWS))
-        for k, (start, stop) in enumerate(zip(rows, rows[1:], strict=False)):
-            used = words.codes[start:stop]
-            found = gather(codes, per_word, used)
-            owner = np.repeat(words.owner[start:stop] - k * ROWS, per_word[used])
-            size = min(ROWS, len(texts) - k * ROWS)
-            counts = np.bincount(owner * len(triples) + found, minlength=size * len(triples))
-            out[k * ROWS : k * ROWS + size] = counts.reshape(size, -1).astype(np.float32) @ bound
+        found = gather(codes.astype(np.int32), per_word, words.codes)
+        owner = np.repeat(words.owner.astype(np.int32), per_word[words.codes])
+        # Some triples at a time: a text without spaces may hold millions of different ones.
+        part = found // TRIPLES
+        if len(triples) > TRIPLES:
+            order = np.argsort(part, kind="stable")
+            found, owner, part = found[order], owner[order], part[order]
+        cuts = np.searchsorted(part, np.arange(part[-1] + 2))
+        for k, (start, stop) in enumerate(zip(cuts, cuts[1:], strict=False)):
+            chosen = slice(k * TRIPLES, (k + 1) * TRIPLES)
+            bound = np.prod([stack[where[chosen]] for stack, where in sides], axis=0, dtype=np.int8).astype(np.float32)
+            add_bundles(out, bound, owner[start:stop], found[start:stop] - k * TRIPLES)
         norms = np.sqrt((out**2).sum(axis=1, keepdims=True))
         return out / np.where(norms > 0, norms, 1)
 
