@@ -7,6 +7,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -107,6 +108,22 @@ def test_search_equals_brute_force(spark):
         assert [got[q][k] for k in range(1, 6)] == [(k, scores[k]) for k in best]
 
 
+def test_a_task_returns_the_best_rows_of_all_its_blocks_once():
+    draw = np.random.default_rng(6)
+    ids, vectors = np.arange(900), draw.integers(-200, 200, (900, 20))
+    def packed(chosen, before=""):
+        columns = ("ids", ids), ("keys", ids), ("vectors", vectors.astype("<i2"))
+        return {f"{before}{c}": x[chosen].tobytes() for c, x in columns}
+    asked = [packed(slice(0, 30), "query_"), packed(slice(30, 50), "query_")]
+    pairs = [{"width": 20} | q | packed(slice(at, at + 100)) for q in asked for at in range(0, 900, 100)]
+    found = [r for b in exact_search.compare_blocks([pa.RecordBatch.from_pylist(pairs)], 5) for r in b.to_pylist()]
+    assert len(found) == 50 * 6
+    for q in range(50):
+        scores = vectors @ vectors[q]
+        best = np.lexsort((ids, -scores))[:6]
+        assert [(r["id"], r["score"], r["own"]) for r in found if r["query_id"] == q] == [(k, scores[k], k == q) for k in best]
+
+
 def test_near_duplicates_equal_brute_force(spark):
     texts = []
     for k in range(12):  # groups of near copies: a few words replaced
