@@ -43,3 +43,36 @@ def test_ridge_weights_match_the_normal_equations(spark):
     objective = np.sum((x @ want - y[:, 0]) ** 2) + np.sum(want ** 2)
     assert abs(res.objective - objective) <= 1e-8 * objective
     assert res.passes > 0
+
+
+def test_a_pass_of_the_ridge_fit_is_one_job(spark):
+    sc = spark.sparkContext
+    sc.setJobGroup("ridge-fit", "")
+    try:
+        x, y = _m(spark, _x(5)), _m(spark, np.arange(1.0, 41.0)[:, None])
+        passes = L.ridge_least_squares(x, y).passes
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert passes >= 15
+    assert len(sc.statusTracker().getJobIdsForGroup("ridge-fit")) <= passes + 40
+
+
+def test_blocks_of_rows_give_the_gram_product_and_split_no_row(spark, monkeypatch):
+    monkeypatch.setattr(L, "BLOCK_CELLS", 7)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    try:
+        x, v = _x(6), np.arange(25.0)
+        blocks = L._row_blocks(_m(spark, x))
+        assert blocks.count() > 10
+        assert np.allclose(L._gram_of_blocks(blocks, v), x.T @ (x @ v))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_vectors_too_long_for_a_broadcast_give_the_same_fit(spark, monkeypatch):
+    x, y = _m(spark, _x(7)[:, :6]), _m(spark, np.arange(1.0, 41.0)[:, None])
+    held = L.ridge_least_squares(x, y)
+    monkeypatch.setattr(L, "VECTOR_BROADCAST_MAX", 0)
+    joined = L.ridge_least_squares(x, y)
+    assert abs(held.objective - joined.objective) <= 1e-9 * held.objective
+    assert held.passes == joined.passes

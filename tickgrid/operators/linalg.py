@@ -5,6 +5,8 @@ by ``j``; only scalars and ``k x k`` matrices (for a block of ``k`` vectors)
 come back to the driver. Every product with ``X^T X`` is computed as ``X^T
 (X v)``, two joins and two hash aggregates, so ``X^T X`` is never formed.
 Each pass checkpoints its vectors, which cuts the lineage of the loop.
+The ridge fit, which needs hundreds of passes, keeps vectors as arrays instead
+as long as they are short enough to be broadcast.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -160,28 +164,110 @@ class RidgeResult:
     passes: int
 
 
-def ridge_least_squares(
-    x: Matrix, y: Matrix, ridge: float = 1.0, rel_tol: float = 1e-7, max_passes: int = 5000
-) -> RidgeResult:
-    """Minimise ``||X w - y||^2 + ridge * ||w||^2`` by conjugate gradients.
-
-    CG on the normal equations ``(X^T X + ridge I) w = X^T y``, in the
-    Chronopoulos-Gear form: each pass is one checkpointed product with ``X^T
-    X + ridge I`` and one fused aggregate for all its scalars. Every
-    eigenvalue of the system is at least ``ridge``, so the error of ``w`` is
-    at most ``||r|| / ridge``; the loop stops once that bound is below
-    ``rel_tol`` times the largest ``|w_j|``. ``y`` is the first column of
-    ``Y``; rows without a label count as 0. Raises ArithmeticError if
-    ``max_passes`` do not reach the bound.
-    """
-    if ridge <= 0:
-        raise ValueError("ridge must be positive")
-    spark = x.cells.sparkSession
-    n = x.n_cols
-    x = Matrix(materialize(x.cells.select("i", "j", "value")), x.n_rows, x.n_cols)
-    labels = y.cells.where(F.col("j") == 0).select("i", F.col("value").alias("y"))
-    b = x.cells.join(labels, "i").groupBy("j").agg(F.sum(F.col("value") * F.col("y")).alias("b"))
-    ids = spark.range(n).select(F.col("id").alias("j"))
+# Cells of one block of rows; a row is never split.
+BLOCK_CELLS = 1_000_000
+
+
+def _row_blocks(x: Matrix):
+    """``X`` as an RDD of blocks of whole rows: (row places, column places, values, columns)."""
+
+    def pack(i, j, value):
+        columns, places = np.unique(j, return_inverse=True)
+        return np.unique(i, return_inverse=True)[1].astype("i4"), places.astype("i4"), value, columns
+
+    def run(rows):
+        held, size = [], 0
+        for row in rows:
+            if size >= BLOCK_CELLS and row[0] != held[-1][0][-1]:
+                yield pack(*(np.concatenate(c) for c in zip(*held, strict=True)))
+                held, size = [], 0
+            i, j, value = (np.frombuffer(c, t) for c, t in zip(row[1:], ("<i8", "<i8", "<f8"), strict=True))
+            held.append((i, j, value))
+            size += len(i)
+        if held:
+            yield pack(*(np.concatenate(c) for c in zip(*held, strict=True)))
+
+    def by_row(batches):
+        """Pieces of one or more whole rows, or of a part of one long row."""
+        for batch in batches:
+            i = batch.column(0).to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(i)) + 1)[[0, -1]], len(i)] if len(i) and i[0] != i[-1] else [0, len(i)]
+            for a, b in zip(cuts, cuts[1:], strict=False):
+                if a < b:
+                    part = [c.to_numpy()[a:b] for c in batch.columns]
+                    yield pa.RecordBatch.from_pydict(
+                        {"first": [int(part[0][0])]} | {n: [c.tobytes()] for n, c in zip(("i", "j", "value"), part, strict=True)}
+                    )
+
+    sorted_cells = x.cells.repartition("i").sortWithinPartitions("i", "j").select("i", "j", "value")
+    return sorted_cells.mapInArrow(by_row, "first bigint, i binary, j binary, value binary").rdd.mapPartitions(run)
+
+
+def _gram_of_blocks(blocks, v: np.ndarray) -> np.ndarray:
+    """``X^T X v`` in one job; tasks add up their blocks before results are merged."""
+    sent = blocks.context.broadcast(v)
+
+    def run(parts):
+        total = np.zeros(len(sent.value))
+        for i, j, value, columns in parts:
+            rows = np.bincount(i, value * sent.value[columns][j])
+            total[columns] += np.bincount(j, value * rows[i])
+        yield total
+
+    try:
+        return blocks.mapPartitions(run).treeReduce(np.add)
+    finally:
+        sent.unpersist()
+
+
+def _step(gamma: float, delta: float, before: tuple[float, float] | None) -> tuple[float, float]:
+    """``alpha, beta`` of a conjugate-gradient pass from its scalars and the last ``gamma, alpha``."""
+    if before is None:
+        return gamma / delta, 0.0
+    beta = gamma / before[0]
+    return gamma / (delta - beta * gamma / before[1]), beta
+
+
+def _solve_in_blocks(x: Matrix, b: DataFrame, ridge: float, rel_tol: float, max_passes: int) -> tuple[DataFrame, int]:
+    """The weights ``(j, w)`` and the number of passes, with vectors as arrays."""
+    w, r, p, s = np.zeros((4, x.n_cols))
+    known = b.toArrow()
+    r[known["j"].to_numpy()] = known["b"].to_numpy()
+    blocks = _row_blocks(x).persist(StorageLevel.MEMORY_AND_DISK)
+    passes, before = 0, None
+    try:
+        while True:
+            if passes > 0 and np.sqrt(r @ r) / ridge <= rel_tol * np.abs(w).max():
+                break
+            gamma = float(r @ r)
+            if gamma == 0.0:
+                break
+            ar = _gram_of_blocks(blocks, r) + ridge * r
+            delta = float(r @ ar)
+            if delta <= 0.0:
+                break
+            if passes == max_passes:
+                raise ArithmeticError(f"no minimum within {rel_tol} after {passes} passes")
+            passes += 1
+            alpha, beta = _step(gamma, delta, before)
+            before = gamma, alpha
+            p, s = r + beta * p, ar + beta * s
+            w, r = w + alpha * p, r - alpha * s
+    finally:
+        blocks.unpersist()
+    sent = x.cells.sparkSession.sparkContext.broadcast(w)
+
+    def look_up(batches):
+        for batch in batches:
+            j = batch.column(0)
+            yield pa.RecordBatch.from_arrays([j, pa.array(sent.value[j.to_numpy()])], ["j", "w"])
+
+    return materialize(x.cells.sparkSession.range(x.n_cols).mapInArrow(look_up, "j bigint, w double")), passes
+
+
+def _solve_by_joins(x: Matrix, b: DataFrame, ridge: float, rel_tol: float, max_passes: int) -> tuple[DataFrame, int]:
+    """The same with distributed vectors, for those too long to be broadcast."""
+    ids = x.cells.sparkSession.range(x.n_cols).select(F.col("id").alias("j"))
     zero = F.lit(0.0)
     # State per column index: w (solution), r (residual), p (direction),
     # s (the system applied to p).
@@ -189,12 +275,12 @@ def ridge_least_squares(
         "j", zero.alias("w"), F.coalesce("b", zero).alias("r"), zero.alias("p"), zero.alias("s")
     )
     passes = 0
-    gamma_old = alpha_old = None
+    before = None
     while True:
         ar = _gram_apply(x, st.select("j", "r"), ["r"]).select("j", F.col("r").alias("ar"))
         cur = materialize(
             st.join(ar, "j", "left").withColumn(
-                "ar", F.coalesce("ar", zero) + F.lit(float(ridge)) * F.col("r")
+                "ar", F.coalesce("ar", zero) + F.lit(ridge) * F.col("r")
             )
         )
         gamma, delta, wmax = cur.agg(
@@ -210,12 +296,8 @@ def ridge_least_squares(
         if passes == max_passes:
             raise ArithmeticError(f"no minimum within {rel_tol} after {passes} passes")
         passes += 1
-        if gamma_old is None:
-            beta, alpha = 0.0, gamma / delta
-        else:
-            beta = gamma / gamma_old
-            alpha = gamma / (delta - beta * gamma / alpha_old)
-        gamma_old, alpha_old = gamma, alpha
+        alpha, beta = _step(gamma, delta, before)
+        before = gamma, alpha
         p = F.col("r") + F.lit(beta) * F.col("p")
         s_ = F.col("ar") + F.lit(beta) * F.col("s")
         st = cur.select("j", "w", "r", p.alias("p"), s_.alias("s")).select(
@@ -225,7 +307,34 @@ def ridge_least_squares(
             "p",
             "s",
         )
-    weights = materialize(st.select("j", "w"))
+    return materialize(st.select("j", "w")), passes
+
+
+def ridge_least_squares(
+    x: Matrix, y: Matrix, ridge: float = 1.0, rel_tol: float = 1e-7, max_passes: int = 5000
+) -> RidgeResult:
+    """Minimise ``||X w - y||^2 + ridge * ||w||^2`` by conjugate gradients.
+
+    CG on the normal equations ``(X^T X + ridge I) w = X^T y``, in the
+    Chronopoulos-Gear form: each pass is one product with ``X^T X + ridge I``.
+    Vectors short enough to be broadcast are kept as arrays, and a pass is one
+    job over cached blocks of rows; longer ones stay distributed, with a
+    checkpointed product and one fused aggregate a pass. Every
+    eigenvalue of the system is at least ``ridge``, so the error of ``w`` is
+    at most ``||r|| / ridge``; the loop stops once that bound is below
+    ``rel_tol`` times the largest ``|w_j|``. ``y`` is the first column of
+    ``Y``; rows without a label count as 0. Raises ArithmeticError if
+    ``max_passes`` do not reach the bound.
+    """
+    if ridge <= 0:
+        raise ValueError("ridge must be positive")
+    spark = x.cells.sparkSession
+    n = x.n_cols
+    x = Matrix(materialize(x.cells.select("i", "j", "value")), x.n_rows, x.n_cols)
+    labels = y.cells.where(F.col("j") == 0).select("i", F.col("value").alias("y"))
+    b = x.cells.join(labels, "i").groupBy("j").agg(F.sum(F.col("value") * F.col("y")).alias("b"))
+    solve = _solve_in_blocks if n <= VECTOR_BROADCAST_MAX else _solve_by_joins
+    weights, passes = solve(x, b, float(ridge), rel_tol, max_passes)
     fit = x.cells.join(weights, "j").groupBy("i").agg(F.sum(F.col("value") * F.col("w")).alias("f"))
     rows = spark.range(x.n_rows).select(F.col("id").alias("i"))
     res = rows.join(fit, "i", "left").join(labels, "i", "left").select(
