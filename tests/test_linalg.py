@@ -4,6 +4,7 @@ import numpy as np
 
 from tickgrid.operators import linalg as L
 from tickgrid.operators import matrix as M
+from tickgrid.plans.matrix_reports import mtx_least_squares_report
 
 
 def _m(spark, a):
@@ -76,3 +77,23 @@ def test_vectors_too_long_for_a_broadcast_give_the_same_fit(spark, monkeypatch):
     joined = L.ridge_least_squares(x, y)
     assert abs(held.objective - joined.objective) <= 1e-9 * held.objective
     assert held.passes == joined.passes
+
+
+def test_the_fit_report_needs_few_jobs_a_pass(spark, tmp_path):
+    x = _x(8)
+    cells = [("X", "A", int(i), int(j), float(x[i, j])) for i, j in zip(*np.nonzero(x))]
+    cells += [("Y", "B", i, 0, float(i % 5)) for i in range(40)]
+    spark.createDataFrame(cells, "mtx string, tag string, i long, j long, value double").write.parquet(f"{tmp_path}/mtx_cells.parquet")
+    shapes = spark.createDataFrame([("X", 40, 25), ("Y", 40, 1)], "mtx string, n_rows long, n_cols long")
+    shapes.write.parquet(f"{tmp_path}/mtx_shapes.parquet")
+    sc = spark.sparkContext
+    sc.setJobGroup("fit-report", "")
+    try:
+        found = mtx_least_squares_report(spark, str(tmp_path)).first()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    y = np.arange(40) % 5
+    w = np.linalg.solve(x.T @ x + np.eye(25), x.T @ y)
+    objective = np.sum((x @ w - y) ** 2) + np.sum(w**2)
+    assert abs(found.objective - objective) <= 1e-6 * objective
+    assert len(sc.statusTracker().getJobIdsForGroup("fit-report")) <= found.passes + 60
