@@ -149,3 +149,15 @@ def test_entries_of_several_directories_and_sorted_cells(spark, scratch):
     assert sides.count() == 4 and unknown.count() == 1
     cells = [(r.i, r.j) for r in M.sort_cells(a).collect()]
     assert cells == [(0, 0), (1, 1)]
+
+
+def test_powers_of_a_full_matrix_are_multiplied_over_tiles(spark, monkeypatch):
+    a = np.random.default_rng(2).integers(-2, 3, (12, 12)).astype(float)
+    cells = [(int(i), int(j), float(a[i, j])) for i, j in zip(*np.nonzero(a))]
+    tiled, product = [], M._blocked
+    monkeypatch.setattr(M, "_blocked", lambda *args: tiled.append(args) or product(*args))
+    got = np.zeros((12, 12))
+    for r in M.power(M.Matrix(spark.createDataFrame(cells, M.CELL_SCHEMA), 12, 12), 5).cells.collect():
+        got[r.i, r.j] = r.value
+    assert len(tiled) == 3
+    assert np.allclose(got, np.linalg.matrix_power(a, 5))

@@ -30,6 +30,8 @@ BROADCAST_MAX_CELLS = 4_000_000
 # Largest tile side of the blocked product: two dense tiles of this side are
 # 4 MiB, which every Python worker can hold.
 TILE_MAX = 512
+# Share of stored cells from which a product over dense tiles is the cheaper one.
+DENSE_SHARE = 0.05
 
 CELL_SCHEMA = T.StructType(
     [
@@ -350,7 +352,8 @@ def power(m: Matrix, exponent: int, eps: float = EPS) -> Matrix:
     """``m`` raised to a positive integer power by repeated squaring.
 
     Each intermediate power is checkpointed, which cuts the lineage and lets a
-    lost executor's work be recovered from the shared folder.
+    lost executor's work be recovered from the shared folder. Powers fill up
+    quickly; full ones are multiplied over tiles (see :func:`_stored_product`).
     """
     if m.n_rows != m.n_cols:
         raise ValueError("power needs a square matrix")
@@ -361,16 +364,27 @@ def power(m: Matrix, exponent: int, eps: float = EPS) -> Matrix:
     e = int(exponent)
     while True:
         if e & 1:
-            result = base if result is None else _keep(multiply(result, base, eps=None))
+            result = base if result is None else _stored_product(result, base)
         e >>= 1
         if not e:
             break
-        base = _keep(multiply(base, base, eps=None))
+        base = _stored_product(base, base)
     return Matrix(drop_zeros(result.cells, eps), m.n_rows, m.n_cols)
 
 
-def _keep(m: Matrix) -> Matrix:
-    return Matrix(materialize(m.cells), m.n_rows, m.n_cols)
+def _stored_product(a: Matrix, b: Matrix) -> Matrix:
+    """Every non-zero cell of the product of two square matrices, stored.
+
+    A join of cells makes a row for each term of every sum, and each task may
+    hold a part of every output cell. Where the operands are full enough that
+    tiles hold mostly cells, tiles are multiplied instead: the partial sums are
+    then one for each output cell and inner tile.
+    """
+    filled = a.cells.count() * b.cells.count()
+    if filled > DENSE_SHARE**2 * a.n_rows * a.n_cols * b.n_rows * b.n_cols:
+        return Matrix(_finish(_blocked(a, b, tile_side(a.n_rows, a.n_cols, b.n_cols), np.float64), None), a.n_rows, b.n_cols)
+    product = multiply(a, b, eps=None)
+    return Matrix(materialize(product.cells), a.n_rows, b.n_cols)
 
 
 def multiply_sampled(
