@@ -1,10 +1,13 @@
 """Global positions, prefix sums and tables of batches, against brute force."""
 
+import datetime as dt
 import os
+import re
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickgrid.operators import trades as TR
 from tickgrid.operators.ordering import with_dense_rank, with_position, with_prefix_sum
 from tickgrid.sources.store import BatchTable
 
@@ -48,3 +51,21 @@ def test_a_killed_batch_is_not_seen_and_is_written_again(spark, scratch):
     assert not make().applied("b") and {r.k for r in make().read().collect()} == {1}
     assert make().add("b", rows)
     assert sorted(tuple(r) for r in make().read().collect()) == [(1, 1), (2, 2), (3, 3)]
+
+
+def deliveries(spark):
+    """Made-up deliveries of six deals over three days, each deal twice."""
+    rows = [(n % 6, f"S{n % 2}", float(n), dt.datetime(2020, 1, 6 + n // 4, 10, n), f"f{n}") for n in range(12)]
+    return spark.createDataFrame(rows, "deal_id long, symbol string, price double, arrived timestamp_ntz, source_file string")
+
+
+def test_choosing_a_delivery_moves_each_column_once(spark):
+    ticks = deliveries(spark)
+    for pick, kept in ((TR.first_delivery, range(6)), (TR.latest_delivery, range(6, 12))):
+        found = pick(ticks)
+        assert found.columns == ticks.columns
+        assert {(r.deal_id, r.price, r.source_file) for r in found.collect()} == {(n % 6, float(n), f"f{n}") for n in kept}
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        chosen = next(line for line in plan.splitlines() if "Aggregate [deal_id" in line)
+        # Once to see whether it is missing, and once as the value.
+        assert len(re.findall(r"price#\d+", chosen)) == 2
