@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from tickgrid.operators import trades as TR
 from tickgrid.operators.ordering import with_dense_rank, with_position, with_prefix_sum
+from tickgrid.plans.incremental import add_days
 from tickgrid.sources.store import BatchTable
 
 
@@ -69,3 +70,16 @@ def test_choosing_a_delivery_moves_each_column_once(spark):
         chosen = next(line for line in plan.splitlines() if "Aggregate [deal_id" in line)
         # Once to see whether it is missing, and once as the value.
         assert len(re.findall(r"price#\d+", chosen)) == 2
+
+
+def test_a_days_batch_reads_only_its_own_deliveries(spark, scratch):
+    ticks, plans = deliveries(spark), []
+    store = BatchTable(spark, f"{scratch}/days", ticks.schema, lambda rows: TR.latest_delivery(rows.drop("batch")))
+
+    def make(batch):
+        plans.append(batch._jdf.queryExecution().executedPlan().toString())
+        return batch
+
+    add_days(store, ticks, make)
+    assert len(plans) == 3 and all(re.search(r"PartitionFilters: \[[^\]]*2020-01-0", p) for p in plans)
+    assert sorted(r.source_file for r in store.read().collect()) == sorted(f"f{n}" for n in range(6, 12))
