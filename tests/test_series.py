@@ -103,6 +103,15 @@ def test_the_basis_equals_a_search_of_all_earlier_front_trades(spark, busy):
     assert all(r.basis is None if r.front_price is None else r.basis == r.price - r.front_price for r in found)
 
 
+def test_more_trades_are_compared_in_more_tasks(spark, busy, monkeypatch):
+    trades = spark.createDataFrame(busy, TRADES)
+    whole = sorted(S.futures_basis(trades).collect(), key=str)
+    monkeypatch.setattr(S, "TASK_ROWS", 50)
+    spread = S.futures_basis(trades)
+    assert spread.rdd.getNumPartitions() >= 3000 // 50
+    assert sorted(spread.collect(), key=str) == whole
+
+
 def test_bursts_run_across_midnight_and_end_at_the_exact_gap(spark, busy):
     rows = [
         *busy, ("N", at(6, 23, 58), 1.0, 1), ("N", at(7, 0, 2, 59, 999), 3.0, 2), ("N", at(7, 0, 2, 59, 999), None, 9),

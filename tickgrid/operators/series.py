@@ -25,6 +25,8 @@ CONTRACT = "[A-Z]{2}[FGHJKMNQUVXZ][0-9]"
 #: Size of the stored price summaries. Their rank error is about 0.13 % with a
 #: confidence of 99 %, and falls in proportion to the size.
 SUMMARY_SIZE = 4096
+#: Trades that one task may put in order or compare at once, on average.
+TASK_ROWS = 1_000_000
 
 
 def finite(trades: DataFrame) -> DataFrame:
@@ -32,6 +34,12 @@ def finite(trades: DataFrame) -> DataFrame:
     return trades.where(F.col("price").isNotNull() & ~F.isnan("price") & (F.abs("price") != float("inf")))
 
 
+def _spread(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` over as many tasks as ``n_rows`` need, so that none grows with the table."""
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(least, -(-n_rows // TASK_ROWS)), *keys)
+
+
 def _later(ts: Column, ms: Column) -> Column:
     return F.timestamp_add("MILLISECOND", ms, ts)
 
@@ -93,7 +101,8 @@ def contract_days(trades: DataFrame) -> DataFrame:
         F.substring("symbol", 1, 2).alias("product"), F.to_date("ts").alias("day"), "symbol", "ts", "deal_id", "price"
     )
     # Deals are counted apart, as a distinct count beside them would send every price to a second aggregation.
-    deals = dated.select(*keys, "deal_id").distinct().groupBy(*keys).agg(F.count("deal_id").alias("n_deals"))
+    once = _spread(dated.select(*keys, "deal_id"), contracts.count(), *keys, "deal_id").distinct()
+    deals = once.groupBy(*keys).agg(F.count("deal_id").alias("n_deals"))
     return C.partials(dated, keys).join(deals, keys)
 
 
@@ -147,14 +156,17 @@ def futures_basis(trades: DataFrame, bucket_ms: int = 5 * MINUTE_MS) -> DataFram
     earlier = Window.partitionBy("product", "day").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = last.select(*place, "front", F.last("last", ignorenulls=True).over(earlier)["price"].alias("front_price"))
 
-    # Among equal times and deals, front trades come last and by price.
-    order = [F.asc_nulls_first("ts"), F.asc_nulls_first("deal_id"), "of_front", "price"]
-    rows = known.repartition(*place).distinct().select(
-        "*", of_front.alias("of_front"), F.when(of_front, F.col("price")).alias("front_price")
-    )
-    rows = rows.unionByName(carried, allowMissingColumns=True)
-    so_far = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    found = rows.withColumn("front_price", F.last("front_price", ignorenulls=True).over(so_far)).where(~F.col("of_front"))
+    # Among equal times and deals, front trades come last and by price; a repeated trade follows its first copy.
+    order = [F.asc_nulls_first("ts"), F.asc_nulls_first("deal_id"), "of_front", "price", "symbol"]
+    rows = known.select("*", of_front.alias("of_front"), F.when(of_front, F.col("price")).alias("front_price"))
+    rows = _spread(rows.unionByName(carried, allowMissingColumns=True), contracts.count(), *place)
+    in_order = Window.partitionBy(*place).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    trade = F.struct("symbol", "ts", "deal_id", "price")
+    found = rows.select(
+        "*", F.last("front_price", ignorenulls=True).over(so_far).alias("before"),
+        F.lag(trade).over(in_order).eqNullSafe(trade).alias("repeated"),
+    ).where(~F.col("of_front") & ~F.col("repeated")).drop("front_price").withColumnRenamed("before", "front_price")
     return found.select(
         "symbol", F.col("ts").alias("moment"), "deal_id", "price", "front", "front_price",
         (F.col("price") - F.col("front_price")).alias("basis"),
