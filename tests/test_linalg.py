@@ -97,3 +97,25 @@ def test_the_fit_report_needs_few_jobs_a_pass(spark, tmp_path):
     objective = np.sum((x @ w - y) ** 2) + np.sum(w**2)
     assert abs(found.objective - objective) <= 1e-6 * objective
     assert len(sc.statusTracker().getJobIdsForGroup("fit-report")) <= found.passes + 60
+
+
+def test_rows_of_unlike_length_need_few_passes(spark):
+    rng = np.random.default_rng(9)
+    x = np.where(rng.random((60, 150)) < 0.2, rng.integers(-4, 5, (60, 150)) / 4, 0.0) * np.geomspace(1, 40, 60)[:, None]
+    x[7] = 0.0
+    y = rng.integers(1, 9, (60, 1)) * 1.0
+    want = np.linalg.solve(x.T @ x + np.eye(150), x.T @ y[:, 0])
+    res = L.ridge_least_squares(_m(spark, x), _m(spark, y))
+    got = np.zeros(150)
+    for r in res.weights.collect():
+        got[r.j] = r.w
+    assert np.max(np.abs(got - want)) <= 1e-6 * np.max(np.abs(want))
+    objective = np.sum((x @ want - y[:, 0]) ** 2) + np.sum(want**2)
+    assert abs(res.objective - objective) <= 1e-8 * objective
+    assert 1 <= res.passes <= 60
+
+
+def test_labels_that_cancel_out_give_no_weights(spark):
+    x, y = np.array([[1.0, 0, 0, 2.0], [1.0, 0, 0, 2.0]]), np.array([[3.0], [-3.0]])
+    res = L.ridge_least_squares(_m(spark, x), _m(spark, y))
+    assert sorted((r.j, r.w) for r in res.weights.collect()) == [(j, 0.0) for j in range(4)] and res.objective == 18.0

@@ -19,7 +19,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickgrid.operators.joins import join_small
 from tickgrid.operators.matrix import Matrix
+from tickgrid.operators.ordering import with_position
 from tickgrid.session import materialize
 
 
@@ -166,6 +168,8 @@ class RidgeResult:
 
 # Cells of one block of rows; a row is never split.
 BLOCK_CELLS = 1_000_000
+# Numbers that the tasks of a pass may return without being added up on executors first.
+DIRECT_SUM_MAX = 4_000_000
 
 
 def _row_blocks(x: Matrix):
@@ -215,11 +219,25 @@ def _gram_of_blocks(blocks, v: np.ndarray) -> np.ndarray:
         yield total
 
     try:
-        return blocks.mapPartitions(run).treeReduce(np.add)
+        parts = blocks.mapPartitions(run)
+        few = blocks.getNumPartitions() * len(v) <= DIRECT_SUM_MAX
+        return parts.reduce(np.add) if few else parts.treeReduce(np.add)
     finally:
         sent.unpersist()
 
 
+def _as_rows(spark, values: np.ndarray, index: str, name: str) -> DataFrame:
+    """An array as rows ``(index, name)``, made by the tasks from a broadcast."""
+    sent = spark.sparkContext.broadcast(values)
+
+    def look_up(batches):
+        for batch in batches:
+            at = batch.column(0)
+            yield pa.RecordBatch.from_arrays([at, pa.array(sent.value[at.to_numpy()])], [index, name])
+
+    return spark.range(len(values)).mapInArrow(look_up, f"{index} bigint, {name} double")
+
+
 def _step(gamma: float, delta: float, before: tuple[float, float] | None) -> tuple[float, float]:
     """``alpha, beta`` of a conjugate-gradient pass from its scalars and the last ``gamma, alpha``."""
     if before is None:
@@ -255,14 +273,64 @@ def _solve_in_blocks(x: Matrix, b: DataFrame, ridge: float, rel_tol: float, max_
             w, r = w + alpha * p, r - alpha * s
     finally:
         blocks.unpersist()
-    sent = x.cells.sparkSession.sparkContext.broadcast(w)
+    return materialize(_as_rows(x.cells.sparkSession, w, "j", "w")), passes
 
-    def look_up(batches):
-        for batch in batches:
-            j = batch.column(0)
-            yield pa.RecordBatch.from_arrays([j, pa.array(sent.value[j.to_numpy()])], ["j", "w"])
 
-    return materialize(x.cells.sparkSession.range(x.n_cols).mapInArrow(look_up, "j bigint, w double")), passes
+def _solve_for_rows(
+    x: Matrix, rows: DataFrame, labels: DataFrame, ridge: float, rel_tol: float, max_passes: int
+) -> tuple[DataFrame, int] | None:
+    """The same with one unknown ``u`` for each row that holds cells, numbered by ``rows(i, place)``.
+
+    ``w = X^T u`` where ``(X X^T + ridge I) u = y``. Dividing by the diagonal evens out
+    rows of unlike length, so far fewer passes are needed. An error in ``u`` with
+    residual ``r`` moves ``w`` by at most ``||r|| / (2 sqrt(ridge))``. None if ``w`` is so
+    small beside ``u`` that rounding hides it.
+    """
+    spark = x.cells.sparkSession
+    placed = materialize(join_small(x.cells, rows, "i").select("place", "j", "value"))
+    held = rows.count()
+    y, scale = np.zeros(held), np.full(held, ridge)
+    known = join_small(labels, rows, "i").select("place", "y").toArrow()
+    y[known["place"].to_numpy()] = known["y"].to_numpy()
+    squares = placed.groupBy("place").agg(F.sum(F.col("value") ** 2).alias("square")).toArrow()
+    scale[squares["place"].to_numpy()] += squares["square"].to_numpy()
+
+    def weights(u: np.ndarray) -> DataFrame:
+        sums = placed.join(_side(_as_rows(spark, u, "place", "u"), held), "place").groupBy("j").agg(
+            F.sum(F.col("value") * F.col("u")).alias("w")
+        )
+        return materialize(_dense(x, sums, ["w"]))
+
+    turned = Matrix(placed.select(F.col("j").alias("i"), F.col("place").alias("j"), "value"), x.n_cols, held)
+    blocks = _row_blocks(turned).persist(StorageLevel.MEMORY_AND_DISK)
+    u, p, s = np.zeros((3, held))
+    r = y.copy()
+    passes, before, greatest = 0, None, np.inf
+    try:
+        while True:
+            error = np.sqrt(r @ r) / (2 * np.sqrt(ridge))
+            # |w|, known without a pass, is never less than the greatest |w_j|.
+            length = np.sqrt(max(u @ (y - r) - ridge * (u @ u), 0.0))
+            if error <= rel_tol * min(length, greatest):
+                w = weights(u)
+                passes += 1
+                greatest = float(w.agg(F.max(F.abs("w"))).first()[0])
+                if error <= rel_tol * greatest:
+                    return w, passes
+            if r @ r <= 1e-26 * (y @ y):
+                return None
+            if passes >= max_passes:
+                raise ArithmeticError(f"no minimum within {rel_tol} after {passes} passes")
+            passes += 1
+            z = r / scale
+            az = _gram_of_blocks(blocks, z) + ridge * z
+            gamma = float(r @ z)
+            alpha, beta = _step(gamma, float(z @ az), before)
+            before = gamma, alpha
+            p, s = z + beta * p, az + beta * s
+            u, r = u + alpha * p, r - alpha * s
+    finally:
+        blocks.unpersist()
 
 
 def _solve_by_joins(x: Matrix, b: DataFrame, ridge: float, rel_tol: float, max_passes: int) -> tuple[DataFrame, int]:
@@ -319,7 +387,9 @@ def ridge_least_squares(
     Chronopoulos-Gear form: each pass is one product with ``X^T X + ridge I``.
     Vectors short enough to be broadcast are kept as arrays, and a pass is one
     job over cached blocks of rows; longer ones stay distributed, with a
-    checkpointed product and one fused aggregate a pass. Every
+    checkpointed product and one fused aggregate a pass. If fewer rows than
+    columns hold cells, the unknowns are those rows' (see
+    :func:`_solve_for_rows`). Every
     eigenvalue of the system is at least ``ridge``, so the error of ``w`` is
     at most ``||r|| / ridge``; the loop stops once that bound is below
     ``rel_tol`` times the largest ``|w_j|``. ``y`` is the first column of
@@ -332,9 +402,15 @@ def ridge_least_squares(
     n = x.n_cols
     x = Matrix(materialize(x.cells.select("i", "j", "value")), x.n_rows, x.n_cols)
     labels = y.cells.where(F.col("j") == 0).select("i", F.col("value").alias("y"))
-    b = x.cells.join(labels, "i").groupBy("j").agg(F.sum(F.col("value") * F.col("y")).alias("b"))
-    solve = _solve_in_blocks if n <= VECTOR_BROADCAST_MAX else _solve_by_joins
-    weights, passes = solve(x, b, float(ridge), rel_tol, max_passes)
+    filled, found = x.cells.select("i").distinct(), None
+    if filled.count() < min(n, VECTOR_BROADCAST_MAX):
+        rows = materialize(with_position(filled, ["i"], "place").select("i", (F.col("place") - 1).alias("place")))
+        found = _solve_for_rows(x, rows, labels, float(ridge), rel_tol, max_passes)
+    if found is None:
+        b = x.cells.join(labels, "i").groupBy("j").agg(F.sum(F.col("value") * F.col("y")).alias("b"))
+        solve = _solve_in_blocks if n <= VECTOR_BROADCAST_MAX else _solve_by_joins
+        found = solve(x, b, float(ridge), rel_tol, max_passes)
+    weights, passes = found
     fit = x.cells.join(weights, "j").groupBy("i").agg(F.sum(F.col("value") * F.col("w")).alias("f"))
     rows = spark.range(x.n_rows).select(F.col("id").alias("i"))
     res = rows.join(fit, "i", "left").join(labels, "i", "left").select(
