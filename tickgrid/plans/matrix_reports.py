@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickgrid.operators import linalg as L
 from tickgrid.operators import matrix as M
+from tickgrid.operators.gram import gram
 from tickgrid.operators.ordering import with_position
 from tickgrid.operators.paths import cheapest_paths
 from tickgrid.operators.similarity import similar_columns
@@ -109,8 +110,7 @@ def mtx_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mtx_gram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gram matrix of X: its transpose times itself."""
-    x = matrix(spark, tables_dir, "X")
-    return M.multiply(M.transpose(x), x).cells
+    return gram(matrix(spark, tables_dir, "X")).cells
 
 
 def mtx_xty(spark: SparkSession, tables_dir: str) -> DataFrame:
