@@ -28,12 +28,12 @@ def test_every_task_sums_its_own_columns(spark, monkeypatch, part_cells):
 
 
 def test_no_partial_sums_are_shuffled(spark, tmp_path):
-    from tickgrid.plans.matrix_reports import mtx_gram
+    from tickgrid.plans.matrix_reports import mtx_gram, mtx_similar_columns
 
     cells = [("X", "A", i, j, 1.0 + j) for i in range(6) for j in range(4) if (i + j) % 3]
     spark.createDataFrame(cells, "mtx string, tag string, i long, j long, value double").write.parquet(f"{tmp_path}/mtx_cells.parquet")
     spark.createDataFrame([("X", 6, 4)], "mtx string, n_rows long, n_cols long").write.parquet(f"{tmp_path}/mtx_shapes.parquet")
-    for query in (mtx_gram,):
+    for query in (mtx_gram, mtx_similar_columns):
         plan = query(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
         assert "Aggregate" not in plan and "Join" not in plan and "Window" not in plan
 

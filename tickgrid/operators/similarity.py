@@ -2,33 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from tickgrid.operators.matrix import BROADCAST_MAX_CELLS, Matrix, join_inner
-from tickgrid.session import materialize
+from tickgrid.operators.gram import column_products
+from tickgrid.operators.matrix import BROADCAST_MAX_CELLS, Matrix
+
+
+def _best(a: np.ndarray, j: np.ndarray, units: np.ndarray, k: int, top: int):
+    """The ``k`` greatest ``units`` of each ``a`` and their ranks; equal ones keep their order."""
+    order = np.argsort(a * (top + 1) + (top - units), kind="stable")
+    a = a[order]
+    rank = np.arange(len(a)) - np.searchsorted(a, a)
+    kept = order[rank < k]
+    return a[rank < k], j[kept], units[kept], rank[rank < k] + 1
 
 
 def similar_columns(m: Matrix, k: int = 10, digits: int = 9, max_broadcast: int = BROADCAST_MAX_CELLS) -> DataFrame:
     """The ``k`` columns with the greatest cosine above 0 for each column: ``i, rank, j, cosine``.
 
-    Only columns that share a row are ever paired, each pair once, and the terms of
-    a pair are summed before the shuffle. A column's pairs are never put in order
-    as a whole: every task keeps its ``k`` best of each column first. Cosines are
-    rounded to ``digits`` decimals, which also decides ties; equal ones rank by the
-    least ``j``. Columns without a non-zero value appear nowhere.
+    Only columns that share a row are ever paired. The task that owns a column meets
+    all of its pairs and keeps the ``k`` best so far, so pairs are neither stored nor
+    shuffled; ``max_broadcast`` is the number of cells sent to every task at a time.
+    Cosines are rounded to ``digits`` decimals, which also decides ties; equal ones
+    rank by the least ``j``. Columns without a non-zero value appear nowhere.
     """
-    cells = m.cells.where(F.col("value") != 0)
-    left = cells.select(F.col("i").alias("k"), F.col("j").alias("i"), F.col("value").alias("x"))
-    right = cells.select(F.col("i").alias("k"), "j", F.col("value").alias("y"))
-    squares = cells.groupBy("j").agg(F.sum(F.col("value") ** 2).alias("square"))
-    pairs = join_inner(left, right, max_broadcast).where(F.col("i") < F.col("j"))
-    dots = pairs.groupBy("i", "j").agg(F.sum(F.col("x") * F.col("y")).alias("dot")).where(F.col("dot") > 0)
-    square = [squares.select(F.col("j").alias(c), F.col("square").alias(f"of_{c}")) for c in "ij"]
-    cosine = F.round(F.col("dot") / F.sqrt(F.col("of_i") * F.col("of_j")), digits)
-    half = materialize(dots.join(square[0], "i").join(square[1], "j").select("i", "j", cosine.alias("cosine")))
-    both = half.unionByName(half.select(F.col("j").alias("i"), F.col("i").alias("j"), "cosine"))
-    best = Window.partitionBy("i").orderBy(F.desc("cosine"), "j")
-    return both.where(F.col("cosine") > 0).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-        "i", "rank", "j", "cosine"
-    )
+    top = 10**digits
+
+    def finish(products):
+        left, found, size = None, [], 0
+
+        def merged():
+            a, j, units = (np.concatenate(c) for c in zip(*found, strict=True))
+            order = np.argsort(j, kind="stable")
+            return _best(a[order], j[order], units[order], k, top)
+
+        for p in products:
+            left = p.left
+            cosine = p.dots / np.sqrt(p.left.squares[p.a] * p.right.squares[p.b])
+            units = np.minimum(np.floor(cosine * top + 0.5), top).astype("i8")
+            i, j = p.left.ids[p.a], p.right.ids[p.b]
+            kept = (units > 0) & (i != j)
+            found.append(_best(p.a[kept], j[kept], units[kept], k, top)[:3])
+            size += len(found[-1][0])
+            if size > 4 * k * len(left.ids):
+                found = [merged()[:3]]
+                size = len(found[0][0])
+        if found:
+            a, j, units, rank = merged()
+            columns = left.ids[a], rank.astype("i4"), j, units / top
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["i", "rank", "j", "cosine"])
+
+    return column_products(m, finish, "i bigint, rank int, j bigint, cosine double", max_broadcast)
