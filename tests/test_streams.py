@@ -1,12 +1,16 @@
 """Candle streams over small feeds made up for the test."""
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickgrid.operators import candles as C
 from tickgrid.sources.text_lines import read_lines
 from tickgrid.streaming.candles import stream_closed_candles, stream_late_counts
+from tickgrid.streaming.runner import StreamStopped
+from tickgrid.streaming.trade_files import stream_csv_candles
 
 TICKS = "symbol string, moment timestamp_ntz, price double, deal_id long, arrived timestamp_ntz"
 
@@ -52,3 +56,39 @@ def test_lines_are_numbered_across_splits_without_a_shuffle_of_the_text(spark, s
     assert lines.where("line_no != CAST(line AS LONG) + 1").count() == 0 and lines.count() == 20000
     plan = lines._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def next_job(spark, name):
+    """The number of a job that runs now; jobs are numbered in the order they start."""
+    spark.sparkContext.setJobGroup(name, name)
+    spark.sparkContext.parallelize([0], 1).count()
+    return max(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+
+def test_trade_files_take_few_jobs_for_each_micro_batch(spark, scratch):
+    # Made up for the test: a header with a byte-order mark, one without a price, and bad lines.
+    files = [
+        "\ufeffSYMBOL,MOMENT,ID_DEAL,PRICE_DEAL\r\nA,20200106100100000,1,5.0\r\nA,20200106100200000,x,6.0\r\n",
+        "PRICE_DEAL,ID_DEAL,MOMENT,#SYMBOL\n7.5,3,20200106100300000,A\n\n2.5,2,20200106100200000,A\n1,4,20200106100300000\n",
+        "SYMBOL,MOMENT,ID_DEAL\nA,20200106100400000,5\n",
+        "SYMBOL,MOMENT,ID_DEAL,PRICE_DEAL\nB,20200106110000000,6,3.0\nB,20200106090000000,7,1.0\n",
+    ]
+    os.mkdir(f"{scratch}/inbox")
+    for n, text in enumerate(files):
+        with open(f"{scratch}/inbox/{n}.csv", "w", newline="") as f:
+            f.write(text)
+        os.utime(f"{scratch}/inbox/{n}.csv", (1_600_000_000 + n,) * 2)
+    args = (spark, f"{scratch}/inbox", f"{scratch}/progress", f"{scratch}/out")
+    before = next_job(spark, f"before {scratch}")
+    with pytest.raises(StreamStopped):
+        stream_csv_candles(*args, files_per_batch=1, stop_after_batches=2)
+    store = stream_csv_candles(*args, files_per_batch=1)
+    jobs = next_job(spark, f"after {scratch}") - before - 1
+    got = {(r.symbol, r.moment): (r.open, r.high, r.low, r.close) for r in C.finish(store.read()).collect()}
+    assert got == {("A", at(6, 10, 0)): (5.0, 7.5, 2.5, 7.5), ("B", at(6, 11, 0)): (3.0, 3.0, 3.0, 3.0)}
+    bad = spark.read.parquet(f"{scratch}/out/quarantine").collect()
+    assert sorted((r.file_path[-5:], r.line_no, r.reason) for r in bad) == [
+        ("0.csv", 3, "deal_id"), ("1.csv", 5, "field_count"), ("2.csv", 1, "header"), ("2.csv", 2, "header"),
+    ]
+    # The micro-batch stopped after its writes runs once more.
+    assert jobs <= 5 * 18
